@@ -84,3 +84,11 @@ def land_trip_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 LAND_TRIP_LINES_SQL = f"SELECT day, lon, lat, weight FROM ({line_reasons_sql()}) WHERE reason IS NULL"
+
+
+STREAMING_LINE_QUARANTINE_SQL = f"""
+SELECT value, reason,
+  CASE WHEN reason IS NULL THEN day END AS day, CASE WHEN reason IS NULL THEN lon END AS lon,
+  CASE WHEN reason IS NULL THEN lat END AS lat, CASE WHEN reason IS NULL THEN weight END AS weight
+FROM ({line_reasons_sql()})
+"""

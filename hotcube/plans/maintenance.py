@@ -33,6 +33,7 @@ from hotcube.operators import grid as G
 from hotcube.operators.cube import build_cube, with_mean_sd
 from hotcube.operators.neighbours import neighbourhood_sum, offsets
 from hotcube.operators.stats import gi_star, z_expression
+from hotcube.plans.storage import read_or_empty
 from hotcube.plans.sql_fragments import cube_sql, scores_sql, trip_points_sql
 from hotcube.session import FileSystemPaths, checkpoint
 from hotcube.sources.trips import trips_to_points
@@ -43,16 +44,7 @@ CELL = ["x", "y", "t"]
 
 # --- cube merged by received day ---------------------------------------------
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A stored table, or an empty one before the first write.
-
-    Partition-overwritten tables carry no ``_SUCCESS`` marker; the done log,
-    written last, is what records a finished day.
-    """
-    fs = FileSystemPaths(spark)
-    if fs.exists(path) and any(not p.rsplit("/", 1)[-1].startswith(("_", ".")) for p in fs.list(path)):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+_read_or_empty = read_or_empty
 
 
 def pending_days(spark: SparkSession, trips: DataFrame, state_dir: str) -> list[dt.date]:

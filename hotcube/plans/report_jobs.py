@@ -183,6 +183,7 @@ WRITE_REPORT_SQL = top_sql(TRIP_SCORES_SQL, "x, y, t, z_score, p_value")
 # --- reports from raw lines -------------------------------------------------
 
 LINE_SCORES_SQL = scores_sql(cube_sql(line_points_sql()), N_2015)
+STREAMING_HOTSPOTS_SQL = top_sql(LINE_SCORES_SQL, "x, y, t, local_sum, z_score, p_value")
 
 
 def coldspot_report(spark: SparkSession, tables: str) -> DataFrame:
