@@ -96,6 +96,11 @@ class GridSpec:
         q = coord / self.cell_size
         return math.floor(q) if self.rounding == "floor" else int(q)
 
+    @property
+    def layer_range(self) -> tuple[int, int]:
+        """First and last time layer of the period."""
+        return self._layer_range()
+
     def _layer_range(self) -> tuple[int, int]:
         if self.time_unit == "hour":
             return 0, (24 * self.days - 1) // self.step_days
