@@ -3,7 +3,7 @@
 A point (day, lon, lat) falls into the cell (x, y, t):
 
 * ``x = lon / cell_size`` and ``y = lat / cell_size`` as double division,
-  truncated toward zero (``rounding="trunc"``, the contest behaviour) or
+  truncated toward zero (``rounding="trunc"``, the default) or
   rounded down (``rounding="floor"``, needed for areas spanning 0 degrees).
 * ``t = (days since first_day + 1) div step_days``: day numbers are 1-based
   before the division, so with a step of 7 layer 0 holds six days.
@@ -123,7 +123,7 @@ class GridSpec:
 
     @property
     def n_cells_legacy(self) -> int:
-        """The contest entry's count: one column too many at some sizes, one layer short at steps above 1."""
+        """The legacy count: one column too many at some sizes, one layer short at steps above 1."""
         return (
             (math.ceil((self.max_lon - self.min_lon) / self.cell_size) + 1)
             * (math.ceil((self.max_lat - self.min_lat) / self.cell_size) + 1)

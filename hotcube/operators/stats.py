@@ -7,8 +7,8 @@ For population ``n``, cell values ``v``, box sum ``L`` and box size ``W``
     z    = (L - W * mean) / (sd * sqrt((n * W - W^2) / (n - 1)))
     p    = 1 - Phi(|z|)
 
-``legacy=True`` reproduces the original contest entry, where the variance
-factor ``(nW - W^2) / (n - 1)`` was an integer division (26 for n >= 703).
+``legacy=True`` follows the older convention in which the variance factor
+``(nW - W^2) / (n - 1)`` is an integer division (26 for n >= 703).
 When ``sd`` is 0 every cell is average: z and p are NULL.
 
 The global moments are one aggregate per cube, taken over the box-sum table

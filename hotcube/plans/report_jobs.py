@@ -406,7 +406,7 @@ def hotspots_per_spec(points: DataFrame, specs: DataFrame, k: int = 50) -> DataF
 
 
 def hotspot_report_per_spec(spark: SparkSession, tables: str) -> DataFrame:
-    """The drop-off ranking once per stored run setting, as the contest ran it."""
+    """The drop-off ranking once per stored run setting (several cell sizes and steps in one run)."""
     # Each setting applies its own area and period to the points.
     points = trips_to_points(read_table(spark, tables, "trips"), spec=None)
     return hotspots_per_spec(points, read_table(spark, tables, "grid_specs"))
