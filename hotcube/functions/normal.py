@@ -57,3 +57,28 @@ def upper_tail(z: Column) -> Column:
 def upper_tail_py(z: float) -> float:
     """Reference value of the same tail for tests and small driver-side use."""
     return 0.5 * math.erfc(abs(z) / math.sqrt(2.0))
+
+
+def critical_z(alpha: float) -> float:
+    """The |z| above which the one-tailed p-value drops below ``alpha``.
+
+    The tail is strictly decreasing, so ``p < alpha`` is the same test as
+    ``|z| > critical_z(alpha)``; comparing z keeps the filter a single
+    comparison instead of the whole tail expression. Found by bisection on
+    ``math.erfc`` to the last bit.
+    """
+    if not 0.0 < alpha:
+        raise ValueError(f"alpha must be positive, got {alpha}")
+    if alpha >= 0.5:
+        return 0.0
+    lo, hi = 0.0, 40.0
+    for _ in range(200):
+        mid = (lo + hi) / 2.0
+        if mid in (lo, hi):
+            break
+        if upper_tail_py(mid) < alpha:
+            hi = mid
+        else:
+            lo = mid
+    return lo
+

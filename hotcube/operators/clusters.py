@@ -51,7 +51,10 @@ def _small_star(edges: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _same(left: DataFrame, right: DataFrame) -> bool:
-    return left.exceptAll(right).isEmpty() and right.exceptAll(left).isEmpty()
+    """Equal edge sets: both are duplicate-free, so equal sizes and one inclusion suffice."""
+    if left.count() != right.count():
+        return False
+    return left.join(right, left.columns, "left_anti").isEmpty()
 
 
 def cluster_cells(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -11,9 +11,9 @@ For population ``n``, cell values ``v``, box sum ``L`` and box size ``W``
 ``(nW - W^2) / (n - 1)`` is an integer division (26 for n >= 703).
 When ``sd`` is 0 every cell is average: z and p are NULL.
 
-The global moments are one aggregate per cube, taken over the box-sum table
-(which still holds each occupied cell's value) so that the plan reuses the
-cube's exchange instead of reading the input twice. With no cube key they form a
+The global moments are one aggregate per cube, taken over the cube itself
+so that the plan reuses the cube's exchange (or rescans a stored cube, one
+cheap pass) rather than repeating the neighbourhood expansion. With no cube key they form a
 single row, attached to every cell by a broadcast of that one row; per cube
 they are joined on the key, which adaptive execution broadcasts when the
 moments table is small and splits when one cube is skewed.
@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hotcube.functions.normal import upper_tail
+from hotcube.functions.normal import critical_z, upper_tail
 from hotcube.operators.cube import global_moments
 from hotcube.operators.grid import int_div
 from hotcube.operators.neighbours import box_weight, neighbourhood_sum
@@ -79,10 +79,10 @@ def gi_star(
     """
     weight = box_weight(radius, time_radius)
     sums = neighbourhood_sum(cube, by, radius, time_radius, method, tile_size)
-    # Moments are taken over the sums table (one row per occupied cell, with
-    # its value), so both branches share the cube's exchange and the input
-    # is read and aggregated once.
-    moments = global_moments(sums, n, by).filter(F.col("n_cells") > weight)
+    # Moments are taken over the cube itself, not the box sums: the branch
+    # then reuses the cube's own exchange (or rescans a stored cube) instead
+    # of repeating the 27-fold neighbourhood expansion and its aggregate.
+    moments = global_moments(cube, n, by).filter(F.col("n_cells") > weight)
     legacy_col = isinstance(legacy, str)
     if legacy_col:
         moments = moments.join(n.select(*by, F.col(legacy).alias("_legacy")), list(by), "inner")
@@ -98,9 +98,18 @@ def add_p_values(scores: DataFrame, z: str = "z_score", name: str = "p_value") -
     return scores.withColumn(name, upper_tail(F.col(z)))
 
 
-def significant(scores: DataFrame, alpha: float = 0.01, z: str = "z_score", p: str = "p_value") -> DataFrame:
-    """Hot cells: positive z with p below alpha."""
-    return scores.filter((F.col(z) > 0) & (F.col(p) < F.lit(alpha)))
+def is_significant(z: Column, alpha: float = 0.01) -> Column:
+    """Positive z whose one-tailed p-value is below alpha, tested on z itself."""
+    return z > F.lit(critical_z(alpha))
+
+
+def significant(scores: DataFrame, alpha: float = 0.01, z: str = "z_score") -> DataFrame:
+    """Hot cells: positive z with p below alpha.
+
+    Filters on z, so a p-value column, if any, is computed only for the cells
+    that pass instead of being inlined into the filter for every cell.
+    """
+    return scores.filter(is_significant(F.col(z), alpha))
 
 
 def z_histogram(scores: DataFrame, by: Sequence[str] = (), z: str = "z_score") -> DataFrame:

@@ -17,7 +17,7 @@ from hotcube.operators import grid as G
 from hotcube.operators import tiles as TL
 from hotcube.operators.clusters import cluster_cells, cluster_summary
 from hotcube.operators.cube import build_cube as sum_cells
-from hotcube.operators.stats import add_p_values, significant
+from hotcube.operators.stats import add_p_values, is_significant, significant
 from hotcube.plans.hotspots import cube_of_points, detect_hotspots, score_points
 from hotcube.plans.sql_fragments import N_2015, cube_sql, scores_sql, trip_points_sql
 from hotcube.sources.tables import read_table
@@ -32,7 +32,7 @@ def _trip_points(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _hot_cells(spark: SparkSession, tables: str, alpha: float = HOT_ALPHA) -> DataFrame:
-    return significant(add_p_values(score_points(_trip_points(spark, tables), SPEC)), alpha)
+    return add_p_values(significant(score_points(_trip_points(spark, tables), SPEC), alpha))
 
 
 _TRIP_SCORES_SQL = scores_sql(cube_sql(trip_points_sql()), N_2015)
@@ -155,7 +155,7 @@ def emerging_hotspots(spark: SparkSession, tables: str) -> DataFrame:
     scores = add_p_values(score_points(_trip_points(spark, tables), WEEKLY))
     last_layer = WEEKLY.days // WEEKLY.step_days
     layers = last_layer - 1 // WEEKLY.step_days + 1
-    hot = (F.col("z_score") > 0) & (F.col("p_value") < HOT_ALPHA)
+    hot = is_significant(F.col("z_score"), HOT_ALPHA)
     t = F.col("t").cast("double")
     z = F.col("z_score")
     per_square = scores.filter(z.isNotNull()).groupBy("x", "y").agg(

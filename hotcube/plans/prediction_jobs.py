@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from hotcube.operators import grid as G
 from hotcube.operators.panel import LAGS, busy_squares, square_day_panel, with_history
-from hotcube.operators.stats import add_p_values
+from hotcube.operators.stats import add_p_values, is_significant
 from hotcube.plans.hotspots import cube_of_points, score_points
 from hotcube.session import checkpoint
 from hotcube.sources.tables import read_table
@@ -97,7 +97,7 @@ def classify_from_cube(
     first_t, last_t = spec.layer_range
     squares = busy_squares(cube, min_days)
     panel = square_day_panel(cube, squares, first_t, last_t)
-    z = scores.select("x", "y", "t", "z_score", ((F.col("z_score") > 0) & (F.col("p_value") < F.lit(alpha))).alias("_hot"))
+    z = scores.select("x", "y", "t", "z_score", is_significant(F.col("z_score"), alpha).alias("_hot"))
     panel = panel.join(z, ["x", "y", "t"], "left").select(
         "x",
         "y",
