@@ -66,8 +66,10 @@ def cluster_cells(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     members = cells.select(*by, "x", "y", "t").withColumn("value", F.lit(0).cast("long"))
     pairs = neighbour_values(members, by)
-    edges = _both_ways(pairs.select(*by, _node("x", "y", "t").alias("a"), _node("nx", "ny", "nt").alias("b")), by)
-    edges = checkpoint(edges)
+    # Every touching pair appears once in each direction already, and cells
+    # are unique, so only the self pairs need to go.
+    edges = pairs.select(*by, _node("x", "y", "t").alias("a"), _node("nx", "ny", "nt").alias("b"))
+    edges = checkpoint(edges.filter(F.col("a") != F.col("b")))
     for _ in range(MAX_ROUNDS):
         nxt = checkpoint(_small_star(_large_star(edges, by), by))
         if _same(nxt, edges):
