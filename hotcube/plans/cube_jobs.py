@@ -81,7 +81,9 @@ def store_trip_cube(spark: SparkSession, trips: DataFrame, path: str) -> DataFra
     """
     points = trips_to_points(trips, SPEC)
     cube = sum_cells(G.bin_points(points, SPEC), count_as="trips")
-    cube.write.mode("overwrite").partitionBy("t").parquet(path)
+    # Range-partitioning on (t, x, y) gives each task a few layers (few files
+    # per layer folder) while a crowded layer is still split across tasks.
+    cube.repartitionByRange("t", "x", "y").write.mode("overwrite").partitionBy("t").parquet(path)
     stored = spark.read.parquet(path)
     return stored.select("x", "y", F.col("t").cast("long").alias("t"), "value", "trips")
 

@@ -66,7 +66,8 @@ def land_lines(lines: DataFrame, points_path: str, quarantine_path: str) -> Data
     classified = L.classify_lines(lines, SPEC).persist(StorageLevel.MEMORY_AND_DISK)
     kept = classified.filter(F.col("reason").isNull()).select(*L.POINT_COLUMNS)
     (
-        kept.write.mode("overwrite")
+        kept.repartitionByRange("day", "lon", "lat")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(points_path)

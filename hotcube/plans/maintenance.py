@@ -85,7 +85,7 @@ def merge_received_days(
         #    day again after a stop is harmless
         (
             fresh.select("trip_id", "batch", "t")
-            .repartition("t")
+            .repartitionByRange("t", "trip_id")
             .write.mode("append")
             .partitionBy("t")
             .parquet(counted_path)
@@ -107,7 +107,7 @@ def merge_received_days(
         # the new layers are computed from the old ones, so materialise before overwriting
         merged = checkpoint(merged)
         (
-            merged.repartition("t")
+            merged.repartitionByRange("t", "x", "y")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("t")

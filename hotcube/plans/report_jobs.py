@@ -285,7 +285,8 @@ def hotspot_report_from_cube_table(spark: SparkSession, tables: str) -> DataFram
     """Build and store the trips cube, then rank it from the stored table alone."""
     path = work_path(spark, "cubes", "trips_for_report", folder_key(tables))
     points = _trip_points(spark, tables)
-    sum_cells(G.bin_points(points, SPEC), count_as="trips").write.mode("overwrite").partitionBy("t").parquet(path)
+    cube = sum_cells(G.bin_points(points, SPEC), count_as="trips")
+    cube.repartitionByRange("t", "x", "y").write.mode("overwrite").partitionBy("t").parquet(path)
     ranked = report_from_cube_table(spark, path, SPEC)
     return ranked.select("rank", "x", "y", "t", "local_sum", "z_score", "p_value")
 
