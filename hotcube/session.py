@@ -52,6 +52,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared folder as Parquet and read back, which cuts its lineage."""
+    spark = df.sparkSession
+    path = fresh_path(spark, "stored")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 class FileSystemPaths:
     """Thin access to the Hadoop filesystem of a path (any URI scheme)."""
 
