@@ -75,7 +75,7 @@ def _segments(data: np.ndarray, offsets: np.ndarray, length: int):
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows sorted by (a, h, doc_id, lo): those that repeat an earlier row's (a, h), and edges.
 
-    An edge is the first row of each ``h`` where one ``a`` has several. Only the
+    A row with a negative ``n`` is known to be a repeat. An edge is the first row of each ``h`` where one ``a`` has several. Only the
     first rows of the current ``a`` and of the current ``h`` are kept between batches.
     """
     held, given = np.zeros((5, 0), np.int64), True
@@ -88,12 +88,14 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group = np.cumsum(new_a) - 1
         several = np.bincount(group, new_h)[group] > 1
         origin = np.flatnonzero(new_h)[np.cumsum(new_h) - 1]
-        edge = new_h & several
-        again = ~new_h & (rows[2:4] != rows[2:4, origin]).any(0)
+        edge = new_h & several & (rows[4] > 0)
+        again = ~new_h & (rows[2:4] != rows[2:4, origin]).any(0) | (rows[4] < 0)
         edge[:k], again[:k] = edge[:k] & ~given, False
         edge[1:k] = False
         keep = edge | again
-        yield pa.RecordBatch.from_arrays([*map(pa.array, rows[2:, keep]), pa.array(edge[keep])], names=["doc_id", "lo", "n", "edge"])
+        kept = rows[2:, keep]
+        kept[2] = np.abs(kept[2])
+        yield pa.RecordBatch.from_arrays([*map(pa.array, kept), pa.array(edge[keep])], names=["doc_id", "lo", "n", "edge"])
         opened = np.flatnonzero(new_a)[-1]
         held = rows[:, [opened] if opened == origin[-1] else [opened, origin[-1]]]
         given = bool(several[-1])
@@ -204,7 +206,20 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         for rows, data, offsets in text_slices(batches):
             anchor, content, text, lo, n = _segments(data, offsets, length)
             ids = rows.column("doc_id").to_numpy()[text]
-            values = (anchor.astype(np.int64), content.astype(np.int64), ids, lo - offsets[text], n)
+            lo -= offsets[text]
+            # Repeats within the run are settled here, and leave for a partition of their own:
+            # a line that fills whole texts must not meet all its copies in one task.
+            order = np.lexsort((lo, ids, content, anchor))
+            anchor, content, ids, lo, n = (v[order] for v in (anchor, content, ids, lo, n))
+            new = np.r_[True, (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1])][: len(lo)]
+            if len(lo):
+                origin = np.flatnonzero(new)[np.cumsum(new) - 1]
+                elsewhere = (ids != ids[origin]) | (lo != lo[origin])
+                anchor = np.where(elsewhere, mix(mix(ids.astype(np.uint64)) + lo.astype(np.uint64)), anchor)
+                n = np.where(elsewhere, -n, n)
+                keep = new | elsewhere
+                anchor, content, ids, lo, n = (v[keep] for v in (anchor, content, ids, lo, n))
+            values = (anchor.astype(np.int64), content.astype(np.int64), ids, lo, n)
             yield pa.RecordBatch.from_arrays([*map(pa.array, values)], names=["a", "h", "doc_id", "lo", "n"])
 
     def merged(rows: DataFrame) -> DataFrame:
