@@ -1,16 +1,4 @@
-"""Connected clusters of cells that touch within one step on every axis.
-
-Components are found with the alternating large-star / small-star rounds
-of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC
-2014): every round is a keyed min-aggregate and a join, the number of
-rounds grows with the logarithm of the component size (a 365-day chain
-needs a handful, not 365), and no task ever gathers a component. Node ids
-are ``struct(x, y, t)``, whose ordering is lexicographic, so the component
-minimum is its lowest (x, y, t) member: the cluster's name.
-
-Each round's edge table is checkpointed to the shared folder, which cuts
-the lineage of the loop and survives the loss of executors.
-"""
+"""Connected clusters of cells that touch within one step on every axis."""
 
 from __future__ import annotations
 
@@ -18,43 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from hotcube.operators.components import connected_components
 from hotcube.operators.neighbours import neighbour_values
-from hotcube.session import checkpoint
-
-MAX_ROUNDS = 64
-
-
-def _node(x: str, y: str, t: str) -> Column:
-    return F.struct(F.col(x).alias("x"), F.col(y).alias("y"), F.col(t).alias("t"))
-
-
-def _both_ways(edges: DataFrame, by: Sequence[str]) -> DataFrame:
-    reverse = edges.select(*by, F.col("b").alias("a"), F.col("a").alias("b"))
-    return edges.select(*by, "a", "b").unionByName(reverse).filter(F.col("a") != F.col("b")).distinct()
-
+from hotcube.session import stored
 
-def _large_star(edges: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Link every larger neighbour of a node to the smallest node of its neighbourhood."""
-    smallest = edges.groupBy(*by, "a").agg(F.min("b").alias("m"))
-    linked = edges.join(smallest, [*by, "a"]).filter(F.col("b") > F.col("a"))
-    return _both_ways(linked.select(*by, F.col("b").alias("a"), F.least("m", "a").alias("b")), by)
-
-
-def _small_star(edges: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Link a node and its smaller neighbours to the smallest of them."""
-    lower = edges.filter(F.col("b") < F.col("a"))
-    smallest = lower.groupBy(*by, "a").agg(F.min("b").alias("m"))
-    linked = lower.join(smallest, [*by, "a"]).select(*by, F.col("b").alias("a"), F.col("m").alias("b"))
-    own = smallest.select(*by, "a", F.col("m").alias("b"))
-    return _both_ways(linked.unionByName(own), by)
-
-
-def _same(left: DataFrame, right: DataFrame) -> bool:
-    """Equal edge sets: both are duplicate-free, so equal sizes and one inclusion suffice."""
-    if left.count() != right.count():
-        return False
-    return left.join(right, left.columns, "left_anti").isEmpty()
+AXES = ("x", "y", "t")
 
 
 def cluster_cells(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -63,34 +21,51 @@ def cluster_cells(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``cells`` holds unique ``by, x, y, t``; two cells are linked when x, y
     and t each differ by at most 1. Returns ``by, x, y, t, cluster_x,
     cluster_y, cluster_t``; a lone cell is its own cluster.
+
+    A cell's node is one BIGINT, its position in the box around all cells, in
+    order of x, y, t. The smallest node of a component is then its lowest cell.
     """
-    members = cells.select(*by, "x", "y", "t").withColumn("value", F.lit(0).cast("long"))
-    pairs = neighbour_values(members, by)
-    # Every touching pair appears once in each direction already, and cells
-    # are unique, so only the self pairs need to go.
-    edges = pairs.select(*by, _node("x", "y", "t").alias("a"), _node("nx", "ny", "nt").alias("b"))
-    edges = checkpoint(edges.filter(F.col("a") != F.col("b")))
-    for _ in range(MAX_ROUNDS):
-        nxt = checkpoint(_small_star(_large_star(edges, by), by))
-        if _same(nxt, edges):
-            break
-        edges = nxt
-    else:
-        raise RuntimeError(f"clusters did not settle within {MAX_ROUNDS} rounds")
-    roots = edges.groupBy(*by, "a").agg(F.min("b").alias("m"))
-    nodes = cells.select(*by, "x", "y", "t", _node("x", "y", "t").alias("a"))
-    labelled = nodes.join(roots, [*by, "a"], "left").withColumn("root", F.least(F.col("a"), F.coalesce("m", "a")))
+    by = list(by)
+    cells = stored(cells.select(*by, *AXES))
+    # A row per group, such as a run setting, numbered to tell their nodes apart.
+    groups = cells.select(*by).distinct()
+    number = F.row_number().over(Window.orderBy(*by)) - 1 if by else F.lit(0)
+    groups = groups.withColumn("_group", number.cast("long"))
+    box = cells.agg(*(f(a).alias(f"{f.__name__}_{a}") for a in AXES for f in (F.min, F.max))).first()
+    low = {a: box[f"min_{a}"] or 0 for a in AXES}
+    size = {a: (box[f"max_{a}"] or 0) - low[a] + 1 for a in AXES}
+    if size["x"] * size["y"] * size["t"] >= 2**62:
+        raise ValueError("the cells span more positions than a BIGINT can number")
+
+    def node(x: str, y: str, t: str) -> Column:
+        place = F.col("_group")
+        for a, c in zip(AXES, (x, y, t)):
+            place = place * F.lit(size[a]) + F.col(c) - F.lit(low[a])
+        return place
+
+    def grouped(df: DataFrame) -> DataFrame:
+        return df.join(groups, by) if by else df.withColumn("_group", F.lit(0).cast("long"))
+
+    pairs = grouped(neighbour_values(cells.withColumn("value", F.lit(0).cast("long")), by))
+    links = pairs.select(node("x", "y", "t").alias("a"), node("nx", "ny", "nt").alias("b")).where("a < b")
+    nodes = grouped(cells).withColumn("id", node("x", "y", "t"))
+    labelled = nodes.join(connected_components(links), "id", "left")
+    root = F.coalesce("component", "id")
     return labelled.select(
         *by,
-        "x",
-        "y",
-        "t",
-        F.col("root.x").alias("cluster_x"),
-        F.col("root.y").alias("cluster_y"),
-        F.col("root.t").alias("cluster_t"),
+        *AXES,
+        _digit(root, size["y"] * size["t"], size["x"], low["x"]).alias("cluster_x"),
+        _digit(root, size["t"], size["y"], low["y"]).alias("cluster_y"),
+        _digit(root, 1, size["t"], low["t"]).alias("cluster_t"),
     )
 
 
+def _digit(place: Column, unit: int, size: int, low: int) -> Column:
+    """The index that a node's number holds for one axis."""
+    whole = F.call_function("mod", place, F.lit(unit * size).cast("long"))
+    return ((whole - F.call_function("mod", whole, F.lit(unit).cast("long"))) / F.lit(unit)).cast("long") + F.lit(low)
+
+
 def cluster_summary(labelled: DataFrame, scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Size, weight, peak z and extent of every cluster."""
     joined = labelled.join(scores.select(*by, "x", "y", "t", "value", "z_score"), [*by, "x", "y", "t"])

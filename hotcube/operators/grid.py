@@ -199,9 +199,8 @@ def bin_points(
 
 def bin_space(points: DataFrame, cell_size: float, lon: str = "lon", lat: str = "lat", rounding: str = "trunc") -> DataFrame:
     """Grid column and row of every point with finite coordinates."""
-    finite = ~F.isnan(F.col(lon)) & ~F.isnan(F.col(lat)) & F.abs(F.col(lon)).between(0, 1e15) & F.abs(
-        F.col(lat)
-    ).between(0, 1e15)
+    # NaN counts as larger than infinity, so one comparison finds both.
+    finite = (F.abs(F.col(lon)) < float("inf")) & (F.abs(F.col(lat)) < float("inf"))
     return points.filter(finite).withColumns(
         {"x": cell_index(F.col(lon), cell_size, rounding), "y": cell_index(F.col(lat), cell_size, rounding)}
     )

@@ -46,6 +46,8 @@ def assign_tiles(cube: DataFrame, size: int = 25, by: Sequence[str] = ()) -> Dat
     out = cube
     for a in AXES:
         r = F.col(f"r{a}")
+        negative = F.raise_error(F.lit(f"r{a} must not be negative")).cast("long")
+        r = F.when(r < 0, negative).otherwise(r)
         first = F.greatest(floor_div(r - F.lit(1), size), F.lit(0).cast("long"))
         last = floor_div(r + F.lit(1), size)
         out = out.withColumn(f"tile_{a}", F.explode(F.sequence(first, last))).withColumn(

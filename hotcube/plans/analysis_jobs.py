@@ -201,7 +201,7 @@ def approx_occupied_cells(spark: SparkSession, tables: str, rsd: float = 0.01) -
     Settings are expanded as in the per-setting ranking; the estimate for
     all settings comes from one scan with one small sketch per setting.
     """
-    from hotcube.plans.report_jobs import spec_cells
+    from hotcube.plans.report_jobs import spec_cells, valid_specs
 
     trips = read_table(spark, tables, "trips")
     points = trips.filter(F.col("passenger_count").isNotNull()).select(
@@ -212,8 +212,11 @@ def approx_occupied_cells(spark: SparkSession, tables: str, rsd: float = 0.01) -
     )
     specs = read_table(spark, tables, "grid_specs")
     cells = spec_cells(points, specs, require_population=False)
-    return cells.groupBy("spec_id").agg(
-        F.approx_count_distinct(F.struct("x", "y", "t"), rsd).alias("cells_estimate")
+    found = cells.groupBy("spec_id").agg(F.approx_count_distinct(F.struct("x", "y", "t"), rsd).alias("cells_estimate"))
+    # A setting that holds no point has no cells, but a row.
+    settings = valid_specs(specs, require_population=False).select("spec_id")
+    return settings.join(found, "spec_id", "left").select(
+        "spec_id", F.coalesce("cells_estimate", F.lit(0)).cast("long").alias("cells_estimate")
     )
 
 

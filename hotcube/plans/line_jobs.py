@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hotcube.operators.grid import DEFAULT_SPEC
 from hotcube.plans.sql_fragments import line_reasons_sql
+from hotcube.plans.storage import read_or_empty
 from hotcube.session import folder_key, work_path
 from hotcube.sources import lines as L
 from hotcube.sources.tables import read_table
@@ -38,7 +39,7 @@ def line_rejects(spark: SparkSession, tables: str, quarantine: str | None = None
     """Dropped lines with the first failing check; also written to a quarantine folder."""
     target = quarantine or work_path(spark, "quarantine", folder_key(tables))
     write_quarantine(L.line_rejects(_lines(spark, tables), SPEC), target)
-    return spark.read.parquet(target).select("value", "reason")
+    return read_or_empty(spark, target, "value string, reason string")
 
 
 LINE_REJECTS_SQL = f"SELECT value, reason FROM ({line_reasons_sql()}) WHERE reason IS NOT NULL"
@@ -74,7 +75,7 @@ def land_lines(lines: DataFrame, points_path: str, quarantine_path: str) -> Data
     )
     write_quarantine(classified.filter(F.col("reason").isNotNull()).select("value", "reason"), quarantine_path)
     classified.unpersist()
-    landed = lines.sparkSession.read.parquet(points_path)
+    landed = read_or_empty(lines.sparkSession, points_path, "day date, lon double, lat double, weight long")
     return landed.select(F.col("day").cast("date").alias("day"), "lon", "lat", F.col("weight").cast("long"))
 
 

@@ -35,11 +35,12 @@ from hotcube.operators.neighbours import neighbourhood_sum, offsets
 from hotcube.operators.stats import gi_star, z_expression
 from hotcube.plans.storage import read_or_empty
 from hotcube.plans.sql_fragments import cube_sql, scores_sql, trip_points_sql
-from hotcube.session import FileSystemPaths, checkpoint
+from hotcube.session import FileSystemPaths, checkpoint, stored
 from hotcube.sources.trips import trips_to_points
 
 SPEC = G.DEFAULT_SPEC
 CELL = ["x", "y", "t"]
+COUNTED = "x bigint, y bigint, weight bigint, trip_id bigint, batch date, t bigint"
 
 
 # --- cube merged by received day ---------------------------------------------
@@ -50,7 +51,7 @@ _read_or_empty = read_or_empty
 def pending_days(spark: SparkSession, trips: DataFrame, state_dir: str) -> list[dt.date]:
     """Received days not yet merged, in order (one small row per calendar day)."""
     done = _read_or_empty(spark, f"{state_dir}/done", "day date")
-    days = trips.select(F.to_date("received_ts").alias("day")).distinct().join(done, "day", "left_anti")
+    days = trips.select(F.to_date("received_ts").alias("day")).distinct().dropna().join(done, "day", "left_anti")
     return [r.day for r in days.orderBy("day").collect()]
 
 
@@ -77,37 +78,31 @@ def merge_received_days(
         cells = G.bin_points(first_seen.select("trip_id", "batch", "p.*"), SPEC).select(
             "trip_id", "batch", *CELL, "weight"
         )
-        counted = _read_or_empty(spark, counted_path, "trip_id bigint, batch date, t bigint")
-        earlier = counted.filter(F.col("batch") < F.lit(min(days)))
-        fresh = cells.join(earlier.select("t", "trip_id"), ["t", "trip_id"], "left_anti")
-        fresh = checkpoint(fresh)
-        # 1. remember the counted trips; they form a set, so appending a
-        #    day again after a stop is harmless
+        known = _read_or_empty(spark, counted_path, COUNTED)
+        key = ["t", "trip_id", "batch"]
+        # The layers of a year are few, so the stored tables are read for the touched ones alone.
+        cells = stored(cells)
+        touched = [r.t for r in cells.select("t").distinct().collect()]
+        # 1. remember the received trips; they form a set, so a day added
+        #    again after a stop adds nothing
         (
-            fresh.select("trip_id", "batch", "t")
+            cells.join(known.filter(F.col("t").isin(touched)).select(*key), key, "left_anti")
             .repartitionByRange("t", "trip_id")
             .write.mode("append")
             .partitionBy("t")
             .parquet(counted_path)
         )
-        # 2. add each day's weights to cells that have not seen that day yet
-        per_day = fresh.groupBy(*CELL, "batch").agg(F.sum("weight").alias("dv"))
-        old = _read_or_empty(spark, cube_path, "x bigint, y bigint, t bigint, value bigint, last_batch date")
-        touched_t = per_day.select("t").distinct()
-        old_touched = old.join(touched_t, "t", "left_semi")
-        applied = per_day.join(old_touched.select(*CELL, "last_batch"), CELL, "left").filter(
-            F.col("last_batch").isNull() | (F.col("batch") > F.col("last_batch"))
+        # 2. sum the touched layers anew, each trip as first received, in
+        #    whatever order the days landed
+        layers = _read_or_empty(spark, counted_path, COUNTED).filter(F.col("t").isin(touched))
+        first = layers.groupBy("t", "trip_id").agg(
+            F.min_by(F.struct("x", "y", "weight"), F.col("batch")).alias("p"), F.min("batch").alias("batch")
         )
-        delta = applied.groupBy(*CELL).agg(F.sum("dv").cast("long").alias("dv"), F.max("batch").alias("db"))
-        merged = old_touched.join(delta, CELL, "full_outer").select(
-            *CELL,
-            (F.coalesce("value", F.lit(0)) + F.coalesce("dv", F.lit(0))).cast("long").alias("value"),
-            F.greatest("last_batch", "db").alias("last_batch"),
+        cube = first.groupBy("p.x", "p.y", "t").agg(
+            F.sum("p.weight").cast("long").alias("value"), F.max("batch").alias("last_batch")
         )
-        # the new layers are computed from the old ones, so materialise before overwriting
-        merged = checkpoint(merged)
         (
-            merged.repartitionByRange("t", "x", "y")
+            cube.repartitionByRange("t", "x", "y")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("t")
@@ -115,8 +110,8 @@ def merge_received_days(
         )
         # 3. only now mark the days done
         spark.createDataFrame([(d,) for d in days], "day date").write.mode("append").parquet(done_path)
-    stored = _read_or_empty(spark, cube_path, "x bigint, y bigint, t bigint, value bigint, last_batch date")
-    return stored.select("x", "y", F.col("t").cast("long").alias("t"), "value", "last_batch")
+    merged = _read_or_empty(spark, cube_path, "x bigint, y bigint, t bigint, value bigint, last_batch date")
+    return merged.select("x", "y", F.col("t").cast("long").alias("t"), "value", "last_batch")
 
 
 # --- scored cube with upserts -------------------------------------------------

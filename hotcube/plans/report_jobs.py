@@ -8,8 +8,6 @@ settings, sources and weights.
 
 from __future__ import annotations
 
-import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,17 +35,14 @@ from hotcube.plans.sql_fragments import (
     top_sql,
     trip_points_sql,
 )
-from hotcube.plans.storage import write_once
-from hotcube.session import folder_key, work_path
+from hotcube.plans.storage import read_or_empty, write_once
+from hotcube.session import FileSystemPaths, folder_key, work_path
 from hotcube.sources.events import EVENTS_SPEC, events_to_points
 from hotcube.sources.lines import lines_to_points, scan_lines
 from hotcube.sources.tables import read_table
 from hotcube.sources.trips import trips_to_points
 
-log = logging.getLogger(__name__)
 SPEC = G.DEFAULT_SPEC
-# Largest settings table one run scores at once; settings are parameters, not data.
-MAX_SPECS = 1000
 
 
 def _trip_points(spark: SparkSession, tables: str, **kwargs) -> DataFrame:
@@ -169,12 +164,20 @@ HOURLY_HOTSPOTS_SQL = top_sql(
 )
 
 
-def write_report(spark: SparkSession, tables: str, path: str | None = None, overwrite: bool = True) -> DataFrame:
-    """Publish the top-50 drop-off report as one text file and read it back."""
-    target = path or work_path(spark, "reports", folder_key(tables), "write_report.txt")
+def publish_trip_report(spark: SparkSession, tables: str, path: str, overwrite: bool = False) -> DataFrame:
+    """Publish the top-50 drop-off report as one text file and read it back.
+
+    Fails if ``path`` exists, unless ``overwrite`` asks to replace it.
+    """
     ranked = detect_hotspots(_trip_points(spark, tables), SPEC)
-    publish_text(spark, format_lines(ranked), target, overwrite=overwrite)
-    return read_report(spark, target)
+    publish_text(spark, format_lines(ranked), path, overwrite=overwrite)
+    return read_report(spark, path)
+
+
+def write_report(spark: SparkSession, tables: str) -> DataFrame:
+    """The current drop-off report of a data folder; each run replaces the last one's."""
+    target = work_path(spark, "reports", folder_key(tables), "write_report.txt")
+    return publish_trip_report(spark, tables, target, overwrite=True)
 
 
 WRITE_REPORT_SQL = top_sql(TRIP_SCORES_SQL, "x, y, t, z_score, p_value")
@@ -259,13 +262,15 @@ def daily_report(
 
     The cube is persisted under ``state_dir`` once built (with Spark's
     ``_SUCCESS`` marker); a run restarted after a stop reads that cube
-    instead of re-reading lines, so no line is counted twice or lost. The
+    instead of re-reading lines, so no line is counted twice or lost. Files
+    added or changed since start a new cube. The
     report is published by an atomic rename, so readers see the old report
     or the complete new one.
     """
     spec = SPEC.validate()
     cube = cube_of_points(lines_to_points(scan_lines(spark, input_folder), spec), spec)
-    stored = write_once(spark, cube, f"{state_dir.rstrip('/')}/cube")
+    run = FileSystemPaths(spark).signature(input_folder)
+    stored = write_once(spark, cube, f"{state_dir.rstrip('/')}/cube-{run}")
     ranked = rank_scores(score_cube_table(stored, spec), k)
     publish_text(spark, format_lines(ranked), output_path, overwrite=True)
     return read_report(spark, output_path)
@@ -275,9 +280,7 @@ def daily_report(
 
 def report_from_cube_table(spark: SparkSession, cube_path: str, spec: G.GridSpec = SPEC, k: int = 50) -> DataFrame:
     """Score and rank a stored cube ``x, y, t, value`` without the raw input."""
-    cube = spark.read.parquet(cube_path).select(
-        F.col("x").cast("long"), F.col("y").cast("long"), F.col("t").cast("long"), F.col("value").cast("long")
-    )
+    cube = read_or_empty(spark, cube_path, "x long, y long, t long, value long")
     return rank_scores(score_cube_table(cube, spec), k)
 
 
@@ -325,61 +328,35 @@ EVENTS_HOTSPOTS_SQL = top_sql(
 
 # --- one ranking per stored run setting --------------------------------------
 
-def _spec_struct(row) -> F.Column:
-    return F.struct(
-        F.lit(row.spec_id).alias("spec_id"),
-        F.lit(float(row.cell_size)).alias("cell_size"),
-        F.lit(int(row.step_days)).alias("step_days"),
-        F.lit(float(row.min_lon)).alias("min_lon"),
-        F.lit(float(row.max_lon)).alias("max_lon"),
-        F.lit(float(row.min_lat)).alias("min_lat"),
-        F.lit(float(row.max_lat)).alias("max_lat"),
-        F.lit(row.first_day).alias("first_day"),
-        F.lit(row.first_day + dt.timedelta(days=int(row.days) - 1)).alias("last_day"),
-        F.lit(row.rounding).alias("rounding"),
-    )
-
+def valid_specs(specs: DataFrame, require_population: bool = True) -> DataFrame:
+    """The usable run settings of a settings table; the others are skipped, never fatal.
 
-def valid_specs(specs: DataFrame, require_population: bool = True) -> list:
-    """The usable run settings of a settings table, read once as parameters.
-
-    With ``require_population`` a setting also needs a grid of more than 27
-    cells; invalid settings are logged and skipped, never fatal.
+    With ``require_population`` a setting also needs a grid of more than 27 cells.
     """
     sized = G.spec_population(specs)
-    usable = F.col("valid") if require_population else (F.col("cell_size") > 0) & (F.col("step_days") >= 1)
-    for bad in sized.filter(~usable).select("spec_id", "cell_size", "step_days", "note").collect():
-        log.warning("skipping invalid run setting %s (cell size %s, step %s): %s", *bad)
-    rows = sized.filter(usable).limit(MAX_SPECS + 1).collect()
-    if len(rows) > MAX_SPECS:
-        raise ValueError(f"more than {MAX_SPECS} run settings in one call")
-    return rows
+    return sized.filter(F.col("valid") if require_population else (F.col("cell_size") > 0) & (F.col("step_days") >= 1))
 
 
 def spec_cells(points: DataFrame, specs: DataFrame, require_population: bool = True) -> DataFrame:
     """``spec_id, x, y, t, weight`` of every point under every setting holding it.
 
-    The settings (at most ``MAX_SPECS``) are expanded as a literal array, so
-    one scan bins each point under every setting whose area and period hold
-    it, with no join.
+    Each setting is spread over the days of its period and meets the points by
+    day, so any number of settings takes one scan of the points.
     """
-    rows = valid_specs(specs, require_population)
-    if not rows:
-        return points.sparkSession.createDataFrame([], "spec_id int, x bigint, y bigint, t bigint, weight bigint")
-    s = F.col("s")
-    expanded = points.dropna(subset=["day", "lon", "lat", "weight"]).select(
-        "day", "lon", "lat", "weight", F.explode(F.array(*[_spec_struct(r) for r in rows])).alias("s")
+    last = F.date_add("first_day", (F.col("days") - 1).cast("int"))
+    daily = valid_specs(specs, require_population).filter("days >= 1").select(
+        *("spec_id", "cell_size", "step_days", "min_lon", "max_lon", "min_lat", "max_lat", "first_day", "rounding"),
+        F.explode(F.sequence("first_day", last)).alias("day"),
     )
-    inside = expanded.filter(
-        F.col("lon").between(s.min_lon, s.max_lon)
-        & F.col("lat").between(s.min_lat, s.max_lat)
-        & F.col("day").between(s.first_day, s.last_day)
+    known = points.dropna(subset=["day", "lon", "lat", "weight"]).select("day", "lon", "lat", "weight")
+    inside = known.join(daily, "day").filter(
+        F.col("lon").between(F.col("min_lon"), F.col("max_lon")) & F.col("lat").between(F.col("min_lat"), F.col("max_lat"))
     )
     return inside.select(
-        s.spec_id.alias("spec_id"),
-        G.cell_index(F.col("lon"), s.cell_size, s.rounding).alias("x"),
-        G.cell_index(F.col("lat"), s.cell_size, s.rounding).alias("y"),
-        G.day_layer(F.col("day"), s.first_day, s.step_days).alias("t"),
+        "spec_id",
+        G.cell_index(F.col("lon"), F.col("cell_size"), F.col("rounding")).alias("x"),
+        G.cell_index(F.col("lat"), F.col("cell_size"), F.col("rounding")).alias("y"),
+        G.day_layer(F.col("day"), F.col("first_day"), F.col("step_days")).alias("t"),
         F.col("weight").cast("long").alias("weight"),
     )
 
@@ -390,16 +367,8 @@ def hotspots_per_spec(points: DataFrame, specs: DataFrame, k: int = 50) -> DataF
     Cubes, moments, box sums and rankings are keyed by ``spec_id``, so all
     settings run in one plan; each uses its own n and legacy flag.
     """
-    rows = valid_specs(specs)
-    spark = points.sparkSession
-    if not rows:
-        return spark.createDataFrame(
-            [], "spec_id int, rank int, x bigint, y bigint, t bigint, local_sum bigint, z_score double, p_value double"
-        )
-    populations = spark.createDataFrame(
-        [(r.spec_id, int(r.n_cells_legacy if r.legacy else r.n_cells), bool(r.legacy)) for r in rows],
-        "spec_id int, n_cells bigint, legacy boolean",
-    )
+    n = F.when(F.col("legacy"), F.col("n_cells_legacy")).otherwise(F.col("n_cells"))
+    populations = valid_specs(specs).select("spec_id", n.cast("long").alias("n_cells"), "legacy")
     cube = sum_cells(spec_cells(points, specs), by=("spec_id",), count_as=None)
     scores = gi_star(cube, populations, by=("spec_id",), legacy="legacy")
     ranked = add_p_values(top_cells(scores, k, by=("spec_id",)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hotcube.operators.grid import DEFAULT_SPEC
 from hotcube.plans.sql_fragments import trip_points_sql
-from hotcube.plans.storage import replace_table
+from hotcube.plans.storage import replace_table, restore_table
 from hotcube.session import folder_key, work_path
 from hotcube.sources import trips as T
 from hotcube.sources.tables import read_table
@@ -62,10 +62,10 @@ DEDUPE_TRIPS_SQL = "SELECT DISTINCT * FROM trips"
 def merge_trip_fixes(spark: SparkSession, trips_path: str, fixes: DataFrame) -> DataFrame:
     """Merge corrections into the stored trip table at ``trips_path``.
 
-    The merged table replaces the stored one in a single rename, so a reader
-    sees the old or the new table, never a mix; rerunning with the same
-    fixes rewrites the same rows.
+    The merged table is written in full before it takes the stored one's place;
+    rerunning with the same fixes, also after a stop, gives the same rows.
     """
+    restore_table(spark, trips_path)
     stored = spark.read.parquet(trips_path)
     merged = T.apply_fixes(stored, fixes)
     replace_table(spark, merged, trips_path)
