@@ -145,7 +145,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     bounds = docs.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.2 / parts)
-    bounds = [-float("inf"), *sorted(set(bounds)), float("inf")]
+    bounds = [-float("inf"), *sorted(set(bounds) or {0.0}), float("inf")]
     cut = Bucketizer(splits=bounds, inputCol="place", outputCol="range")
     placed = cut.transform(docs.withColumn("place", F.col("doc_id").cast("double"))).drop("place")
     firsts = sorted((r.range, r.first) for r in placed.groupBy("range").agg(F.min("doc_id").alias("first")).collect())
