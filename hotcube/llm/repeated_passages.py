@@ -241,22 +241,22 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             order = np.lexsort((lo, ids, group))
             first = np.r_[True, group[order][1:] != group[order][:-1]]
             origin = order[np.flatnonzero(first)[np.cumsum(first) - 1]]
-            # n = 0 tells a repeat found here from a representative still to be merged.
+            # As above, repeats found here leave under a key of their own; the others are still to be merged.
             again = ~first & ((ids[order] != ids[origin]) | (lo[order] != lo[origin]))
             keep = order[first | again]
-            values = (h1.astype(np.int64), h2.astype(np.int64), ids, lo)
+            settled = again[first | again]
+            ids, lo = ids[keep], lo[keep]
+            key = np.where(settled, mix(mix(ids.astype(np.uint64)) + lo.astype(np.uint64)), h1[keep])
+            values = (key.astype(np.int64), h2[keep].astype(np.int64), ids, lo, np.where(settled, -1, 1))
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array(v[keep]) for v in values), pa.array(first[first | again].astype(np.int64))],
+                [*map(pa.array, values)],
                 names=["a", "h", "doc_id", "lo", "n"],
             )
 
-    windows = stored(
-        _with_ranges(docs, marks.where("edge")).mapInArrow(edges, "a long, h long, doc_id long, lo long, n long")
+    windows = _with_ranges(docs, marks.where("edge")).mapInArrow(
+        edges, "a long, h long, doc_id long, lo long, n long"
     )
-    found = marks.where("not edge").select("doc_id", "lo", "n")
-    here = windows.where("n = 0").select("doc_id", "lo", F.lit(1).cast("long").alias("n"))
-    earlier = merged(windows.where("n = 1")).where("not edge").select("doc_id", "lo", "n")
-    return found.unionByName(here).unionByName(earlier)
+    return marks.unionByName(merged(windows)).where("not edge").select("doc_id", "lo", "n")
 
 
 def _removed(text: bytes, lo: np.ndarray, n: np.ndarray, length: int) -> np.ndarray:
