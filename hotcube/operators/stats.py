@@ -11,9 +11,9 @@ For population ``n``, cell values ``v``, box sum ``L`` and box size ``W``
 ``(nW - W^2) / (n - 1)`` is an integer division (26 for n >= 703).
 When ``sd`` is 0 every cell is average: z and p are NULL.
 
-The global moments are one aggregate per cube, taken over the cube itself
-so that the plan reuses the cube's exchange (or rescans a stored cube, one
-cheap pass) rather than repeating the neighbourhood expansion. With no cube key they form a
+The global moments are one aggregate per cube, taken over the cube itself and
+not the box sums, which would repeat the neighbourhood expansion. The cube is
+thus read twice: store one that is costly to build. With no cube key the moments are a
 single row, attached to every cell by a broadcast of that one row; per cube
 they are joined on the key, which adaptive execution broadcasts when the
 moments table is small and splits when one cube is skewed.
@@ -79,9 +79,6 @@ def gi_star(
     """
     weight = box_weight(radius, time_radius)
     sums = neighbourhood_sum(cube, by, radius, time_radius, method, tile_size)
-    # Moments are taken over the cube itself, not the box sums: the branch
-    # then reuses the cube's own exchange (or rescans a stored cube) instead
-    # of repeating the 27-fold neighbourhood expansion and its aggregate.
     moments = global_moments(cube, n, by).filter(F.col("n_cells") > weight)
     legacy_col = isinstance(legacy, str)
     if legacy_col:

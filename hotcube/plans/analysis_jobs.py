@@ -17,9 +17,10 @@ from hotcube.operators import grid as G
 from hotcube.operators import tiles as TL
 from hotcube.operators.clusters import cluster_cells, cluster_summary
 from hotcube.operators.cube import build_cube as sum_cells
-from hotcube.operators.stats import add_p_values, is_significant, significant
+from hotcube.operators.stats import add_p_values, gi_star, is_significant, significant
 from hotcube.plans.hotspots import cube_of_points, detect_hotspots, score_points
 from hotcube.plans.sql_fragments import N_2015, cube_sql, scores_sql, trip_points_sql
+from hotcube.session import stored
 from hotcube.sources.tables import read_table
 from hotcube.sources.trips import trips_to_points
 
@@ -64,7 +65,7 @@ def hotspot_clusters(spark: SparkSession, tables: str) -> DataFrame:
 
 def hotspot_cluster_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Size, weight, peak z and extent of each connected cluster of hot cells."""
-    hot = _hot_cells(spark, tables)
+    hot = stored(_hot_cells(spark, tables))
     return cluster_summary(cluster_cells(hot), hot)
 
 
@@ -131,18 +132,32 @@ FROM a GROUP BY ALL
 # --- emerging hot spots -----------------------------------------------------
 
 WEEKLY = SPEC.with_(step_days=7)
+# The first layer of 2015 holds six days and the last one two; the weeks between are complete.
+FIRST_WEEK, LAST_WEEK = WEEKLY.layer_range[0] + 1, WEEKLY.layer_range[1] - 1
 # A square is a steady hot spot when hot in at least this share of layers.
 STEADY_SHARE = 0.9
 # |t| of the z trend above which the trend counts as significant (two-sided 5%).
 TREND_T = 1.96
 
 
-def emerging_hotspots(spark: SparkSession, tables: str) -> DataFrame:
-    """Classify grid squares by the trend of their weekly Gi* scores over 2015.
+def weekly_scores(points: DataFrame) -> DataFrame:
+    """Gi* of every square that ever had a point, in every complete week, those without points included.
+
+    The rows added for weeks without points are bounded by the squares of the grid.
+    """
+    cube = stored(cube_of_points(points, WEEKLY).filter(F.col("t").between(FIRST_WEEK, LAST_WEEK)))
+    weeks = F.explode(F.sequence(F.lit(FIRST_WEEK).cast("long"), F.lit(LAST_WEEK).cast("long")))
+    empty = cube.select("x", "y").distinct().select("x", "y", weeks.alias("t"), F.lit(0).cast("long").alias("value"))
+    filled = cube.unionByName(empty).groupBy("x", "y", "t").agg(F.sum("value").alias("value"))
+    squares = WEEKLY.population // (WEEKLY.layer_range[1] - WEEKLY.layer_range[0] + 1)
+    return gi_star(stored(filled), squares * (LAST_WEEK - FIRST_WEEK + 1))
+
 
-    Weekly layers are scored as usual; per square, one aggregate collects
-    the hot layers and the least-squares trend of z against the layer
-    (slope and its t statistic, from running sums). Categories:
+def trend_categories(scores: DataFrame, layers: int, last_layer: int) -> DataFrame:
+    """Classify squares by their ``layers`` scores ``x, y, t, z_score`` up to ``last_layer``.
+
+    Per square, one aggregate collects the hot layers and the least-squares trend of z
+    against the layer (slope and its t statistic, from running sums). Categories:
 
     * ``new``: hot in the final layer only;
     * ``intensifying`` / ``diminishing``: hot in at least 90% of the layers,
@@ -152,9 +167,6 @@ def emerging_hotspots(spark: SparkSession, tables: str) -> DataFrame:
 
     Squares never hot are not reported.
     """
-    scores = add_p_values(score_points(_trip_points(spark, tables), WEEKLY))
-    last_layer = WEEKLY.days // WEEKLY.step_days
-    layers = last_layer - 1 // WEEKLY.step_days + 1
     hot = is_significant(F.col("z_score"), HOT_ALPHA)
     t = F.col("t").cast("double")
     z = F.col("z_score")
@@ -193,6 +205,12 @@ def emerging_hotspots(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def emerging_hotspots(spark: SparkSession, tables: str) -> DataFrame:
+    """Grid squares as new, rising, lasting, fading or occasional hot spots over the complete weeks of 2015."""
+    scores = weekly_scores(_trip_points(spark, tables))
+    return trend_categories(scores, LAST_WEEK - FIRST_WEEK + 1, LAST_WEEK)
+
+
 # --- sketches -----------------------------------------------------------------
 
 def approx_occupied_cells(spark: SparkSession, tables: str, rsd: float = 0.01) -> DataFrame:
@@ -254,12 +272,26 @@ SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 2015
 
 
+def sampled_trips(trips: DataFrame, fraction: float, seed: int = SAMPLE_SEED) -> DataFrame:
+    """About ``fraction`` of all trips, chosen by a hash of ``trip_id`` at the scan.
+
+    A trip's copies are in or out together, and the sample is the same however the
+    table is partitioned.
+    """
+    place = F.pmod(F.xxhash64("trip_id", F.lit(seed)), F.lit(1_000_003))
+    return trips.filter(place < F.lit(round(fraction * 1_000_003)))
+
+
 def sampled_hotspot_preview(
     spark: SparkSession, tables: str, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
 ) -> DataFrame:
-    """Top-50 preview from a Bernoulli sample of trips (z is scale-free, so no reweighting)."""
-    sample = _trip_points(spark, tables).sample(fraction=fraction, seed=seed)
-    ranked = detect_hotspots(sample, SPEC)
+    """Top-50 preview from a sample of trips.
+
+    The scores are those of the sampled trips. Thinning makes cells with few trips
+    noisier, so they show where to look and do not replace the full run's scores.
+    """
+    sample = sampled_trips(read_table(spark, tables, "trips"), fraction, seed)
+    ranked = detect_hotspots(trips_to_points(sample, SPEC), SPEC)
     return ranked.select("rank", "x", "y", "t", "local_sum", "z_score", "p_value").withColumn(
         "sample_fraction", F.lit(fraction)
     )

@@ -1,9 +1,9 @@
 """End-to-end hot-spot detection: points to a ranked, scored top-k.
 
-``detect_hotspots`` is one lazy Catalyst plan: filter and bin the points,
+``detect_hotspots`` is two Catalyst plans with the cube between them: filter and bin the points,
 sum them per cell, score every occupied cell with Gi*, keep the top k and
-only then compute p-values. The cube's shuffle is shared by the moments and
-the neighbourhood branches (a reused exchange), so the input is read once.
+only then compute p-values. The cube is stored once built, because both the
+moments and the box sums need it; so the input is read and parsed once.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from hotcube.operators.cube import build_cube
 from hotcube.operators.grid import DEFAULT_SPEC, GridSpec, bin_points, keep_in_grid
 from hotcube.operators.ranking import top_cells
 from hotcube.operators.stats import add_p_values, gi_star
+from hotcube.session import stored
 
 RANKED_COLUMNS = ("rank", "x", "y", "t", "value", "local_sum", "z_score", "p_value")
 
@@ -32,7 +33,7 @@ def cube_of_points(points: DataFrame, spec: GridSpec = DEFAULT_SPEC, by: Sequenc
 def score_points(points: DataFrame, spec: GridSpec = DEFAULT_SPEC, method: str = "tiled") -> DataFrame:
     """Gi* z-score of every occupied cell of the points' cube under ``spec``."""
     spec.validate()
-    return gi_star(cube_of_points(points, spec), spec.population, legacy=spec.legacy, method=method)
+    return gi_star(stored(cube_of_points(points, spec)), spec.population, legacy=spec.legacy, method=method)
 
 
 def score_cube_table(cube: DataFrame, spec: GridSpec = DEFAULT_SPEC, method: str = "tiled") -> DataFrame:

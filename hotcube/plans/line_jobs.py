@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotcube.operators.grid import DEFAULT_SPEC
 from hotcube.plans.sql_fragments import line_reasons_sql
 from hotcube.plans.storage import read_or_empty
-from hotcube.session import folder_key, work_path
+from hotcube.session import folder_key, stored, work_path
 from hotcube.sources import lines as L
 from hotcube.sources.tables import read_table
 
@@ -57,14 +56,15 @@ FROM ({line_reasons_sql()}) GROUP BY 1
 """
 
 
-def land_lines(lines: DataFrame, points_path: str, quarantine_path: str) -> DataFrame:
+def land_lines(lines: DataFrame, points_path: str, quarantine_path: str, landing: str = "lines") -> DataFrame:
     """Land kept lines as a points table partitioned by day, rejects in quarantine.
 
     Days are overwritten dynamically: a rerun replaces exactly the days it
-    writes and leaves other days alone, so nothing is appended twice. The
-    classification is computed once (persisted) and split into the two outputs.
+    writes and leaves other days alone, so nothing is appended twice. Likewise the
+    rejects replace only those of an earlier run of the same ``landing``. The lines are
+    classified once and stored, then split into the two outputs.
     """
-    classified = L.classify_lines(lines, SPEC).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = stored(L.classify_lines(lines, SPEC))
     kept = classified.filter(F.col("reason").isNull()).select(*L.POINT_COLUMNS)
     (
         kept.repartitionByRange("day", "lon", "lat")
@@ -73,8 +73,8 @@ def land_lines(lines: DataFrame, points_path: str, quarantine_path: str) -> Data
         .partitionBy("day")
         .parquet(points_path)
     )
-    write_quarantine(classified.filter(F.col("reason").isNotNull()).select("value", "reason"), quarantine_path)
-    classified.unpersist()
+    rejects = classified.filter(F.col("reason").isNotNull()).select("value", "reason")
+    write_quarantine(rejects, f"{quarantine_path}/landing={landing}")
     landed = read_or_empty(lines.sparkSession, points_path, "day date, lon double, lat double, weight long")
     return landed.select(F.col("day").cast("date").alias("day"), "lon", "lat", F.col("weight").cast("long"))
 

@@ -155,7 +155,7 @@ def upsert_scored_cube(
     current = current_scored_cube(spark, root)
     if current is not None and batch_id in current[1]["batches"]:
         return current[0]
-    delta = build_cube(points, count_as=None).withColumnRenamed("value", "dv")
+    delta = checkpoint(build_cube(points, count_as=None).withColumnRenamed("value", "dv"))
     if current is None:
         cube = delta.withColumnRenamed("dv", "value")
         scored = gi_star(cube, n).select(*CELL, "value", "local_sum")
@@ -167,7 +167,6 @@ def upsert_scored_cube(
     else:
         old, meta = current
         old = old.select(*CELL, "value", "local_sum")
-        delta = checkpoint(delta)
         # box-sum change at every position within one step of a changed cell
         dl = (
             delta.select(*CELL, "dv", F.inline(offsets()))

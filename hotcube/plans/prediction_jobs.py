@@ -6,6 +6,7 @@ weight, of the weight of its 3x3 surroundings and, for the ranking, of its
 Gi* z-score. The models are Spark ML estimators, fitted by distributed
 aggregation over the panel; the last ``test_days`` days are held out so the
 output carries its own test rows, and the day after the period is forecast.
+Busy squares and score moments are taken from the training days alone.
 """
 
 from __future__ import annotations
@@ -21,9 +22,11 @@ from pyspark.sql import functions as F
 
 from hotcube.operators import grid as G
 from hotcube.operators.panel import LAGS, busy_squares, square_day_panel, with_history
-from hotcube.operators.stats import add_p_values, is_significant
-from hotcube.plans.hotspots import cube_of_points, score_points
-from hotcube.session import checkpoint
+from hotcube.operators.cube import global_moments
+from hotcube.operators.neighbours import box_weight, neighbourhood_sum
+from hotcube.operators.stats import attach_moments, is_significant, z_expression
+from hotcube.plans.hotspots import cube_of_points
+from hotcube.session import checkpoint, stored
 from hotcube.sources.tables import read_table
 from hotcube.sources.trips import trips_to_points
 
@@ -61,21 +64,26 @@ def forecast_from_cube(
     Returns ``x, y, day, actual, predicted, persistence, split``: ``actual``
     is NULL on the forecast day after the period, ``persistence`` is the
     naive forecast (the same as the day before) to judge the model against.
+    Without busy squares the result is empty.
     """
     first_t, last_t = spec.layer_range
-    squares = busy_squares(cube, min_days)
+    squares = busy_squares(cube.filter(F.col("t") <= last_t - test_days), min_days)
     panel = with_history(square_day_panel(cube, squares, first_t, last_t), ("value", "area"))
     rows, _ = _features(panel, ("value", "area"), spec.first_day)
     rows = rows.withColumn("split", _split(F.col("t") + 1, F.col("next_value").isNotNull(), last_t, test_days))
     rows = checkpoint(rows.select("x", "y", "t", "day", "features", "next_value", "value", "split"))
     train = rows.filter(F.col("split") == "train")
-    model = LinearRegression(featuresCol="features", labelCol="next_value", regParam=1e-6, maxIter=200).fit(train)
-    return model.transform(rows).select(
+    if train.isEmpty():
+        predicted = rows.withColumn("prediction", F.lit(None).cast("double"))
+    else:
+        learner = LinearRegression(featuresCol="features", labelCol="next_value", regParam=1e-6, maxIter=200)
+        predicted = learner.fit(train).transform(rows)
+    return predicted.select(
         "x",
         "y",
         "day",
         F.col("next_value").cast("long").alias("actual"),
-        F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted"),
+        F.when(F.col("prediction") > 0, F.col("prediction")).when(F.col("prediction") <= 0, 0.0).alias("predicted"),
         F.col("value").alias("persistence"),
         "split",
     )
@@ -91,11 +99,12 @@ def classify_from_cube(
 ) -> DataFrame:
     """Ranking score for each busy square being a significant hot spot the next day.
 
-    ``scores`` holds ``x, y, t, z_score, p_value`` of the occupied cells.
+    ``scores`` holds ``x, y, t, z_score`` of the occupied cells.
     Returns ``x, y, day, score, hot, split``; ``hot`` is NULL on the forecast day.
+    Without busy squares the result is empty.
     """
     first_t, last_t = spec.layer_range
-    squares = busy_squares(cube, min_days)
+    squares = busy_squares(cube.filter(F.col("t") <= last_t - test_days), min_days)
     panel = square_day_panel(cube, squares, first_t, last_t)
     z = scores.select("x", "y", "t", "z_score", is_significant(F.col("z_score"), alpha).alias("_hot"))
     panel = panel.join(z, ["x", "y", "t"], "left").select(
@@ -113,30 +122,46 @@ def classify_from_cube(
     rows = rows.withColumn("split", _split(F.col("t") + 1, F.col("next_hot").isNotNull(), last_t, test_days))
     rows = checkpoint(rows.select("x", "y", "t", "day", "features", "next_hot", "split"))
     train = rows.filter(F.col("split") == "train")
-    model = LogisticRegression(featuresCol="features", labelCol="next_hot", regParam=1e-4, maxIter=200).fit(train)
-    return model.transform(rows).select(
+    if train.isEmpty():
+        scored = rows.withColumn("score", F.lit(None).cast("double"))
+    else:
+        learner = LogisticRegression(featuresCol="features", labelCol="next_hot", regParam=1e-4, maxIter=200)
+        scored = learner.fit(train).transform(rows).withColumn("score", vector_to_array("probability")[1])
+    return scored.select(
         "x",
         "y",
         "day",
-        vector_to_array("probability")[1].alias("score"),
+        "score",
         (F.col("next_hot") > 0).alias("hot"),
         "split",
     )
 
 
-def _daily_cube(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    points = trips_to_points(read_table(spark, tables, "trips"), PANEL_SPEC)
-    return points, cube_of_points(points, PANEL_SPEC)
+def day_scores(cube: DataFrame, spec: G.GridSpec, test_days: int = TEST_DAYS) -> DataFrame:
+    """Gi* of each occupied cell among the 3x3 squares of its own day.
+
+    A box reaching into the next day would give away what is to be predicted. Mean
+    and spread are those of the training days.
+    """
+    first_t, last_t = spec.layer_range
+    train_days = last_t - test_days - first_t + 1
+    n = spec.population // (last_t - first_t + 1) * train_days
+    moments = global_moments(cube.filter(F.col("t") <= last_t - test_days), n).select("n_cells", "mean", "sd")
+    cells = attach_moments(neighbourhood_sum(cube, time_radius=0), moments)
+    z = z_expression(F.col("local_sum"), F.col("n_cells"), F.col("mean"), F.col("sd"), box_weight(1, 0), False)
+    return cells.select("x", "y", "t", z.alias("z_score"))
+
+
+def _daily_cube(spark: SparkSession, tables: str) -> DataFrame:
+    return stored(cube_of_points(trips_to_points(read_table(spark, tables, "trips"), PANEL_SPEC), PANEL_SPEC))
 
 
 def cell_demand_forecast(spark: SparkSession, tables: str) -> DataFrame:
     """Next-day drop-off weight of each busy 0.01° square, learnt from its recent days and surroundings."""
-    _, cube = _daily_cube(spark, tables)
-    return forecast_from_cube(cube, PANEL_SPEC)
+    return forecast_from_cube(_daily_cube(spark, tables), PANEL_SPEC)
 
 
 def hotspot_day_classifier(spark: SparkSession, tables: str) -> DataFrame:
     """Score for each busy 0.01° square being a significant hot spot the next day."""
-    points, cube = _daily_cube(spark, tables)
-    scores = add_p_values(score_points(points, PANEL_SPEC))
-    return classify_from_cube(cube, scores, PANEL_SPEC)
+    cube = _daily_cube(spark, tables)
+    return classify_from_cube(cube, day_scores(cube, PANEL_SPEC), PANEL_SPEC)

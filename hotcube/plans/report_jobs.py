@@ -36,7 +36,7 @@ from hotcube.plans.sql_fragments import (
     trip_points_sql,
 )
 from hotcube.plans.storage import read_or_empty, write_once
-from hotcube.session import FileSystemPaths, folder_key, work_path
+from hotcube.session import FileSystemPaths, folder_key, stored, work_path
 from hotcube.sources.events import EVENTS_SPEC, events_to_points
 from hotcube.sources.lines import lines_to_points, scan_lines
 from hotcube.sources.tables import read_table
@@ -270,8 +270,8 @@ def daily_report(
     spec = SPEC.validate()
     cube = cube_of_points(lines_to_points(scan_lines(spark, input_folder), spec), spec)
     run = FileSystemPaths(spark).signature(input_folder)
-    stored = write_once(spark, cube, f"{state_dir.rstrip('/')}/cube-{run}")
-    ranked = rank_scores(score_cube_table(stored, spec), k)
+    kept = write_once(spark, cube, f"{state_dir.rstrip('/')}/cube-{run}")
+    ranked = rank_scores(score_cube_table(kept, spec), k)
     publish_text(spark, format_lines(ranked), output_path, overwrite=True)
     return read_report(spark, output_path)
 
@@ -369,7 +369,7 @@ def hotspots_per_spec(points: DataFrame, specs: DataFrame, k: int = 50) -> DataF
     """
     n = F.when(F.col("legacy"), F.col("n_cells_legacy")).otherwise(F.col("n_cells"))
     populations = valid_specs(specs).select("spec_id", n.cast("long").alias("n_cells"), "legacy")
-    cube = sum_cells(spec_cells(points, specs), by=("spec_id",), count_as=None)
+    cube = stored(sum_cells(spec_cells(points, specs), by=("spec_id",), count_as=None))
     scores = gi_star(cube, populations, by=("spec_id",), legacy="legacy")
     ranked = add_p_values(top_cells(scores, k, by=("spec_id",)))
     return ranked.select("spec_id", "rank", "x", "y", "t", "local_sum", "z_score", "p_value")

@@ -4,15 +4,39 @@ from __future__ import annotations
 
 import re
 
-from hotcube.plans import report_jobs, trip_jobs
+import pytest
+
+from hotcube.plans import hotspots, report_jobs, trip_jobs
+from hotcube.session import stored
 
 
 def physical_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_trip_report_stays_in_the_jvm_and_prunes_its_scan(spark, tables):
-    plan = physical_plan(report_jobs.hotspot_top_cells_trips(spark, tables))
+@pytest.fixture
+def cube_plans(monkeypatch):
+    """The plans of the cubes that a report stores on its way."""
+    plans = []
+
+    def spy(df):
+        plans.append(physical_plan(df))
+        return stored(df)
+
+    monkeypatch.setattr(hotspots, "stored", spy)
+    return plans
+
+
+@pytest.mark.parametrize("job", ["weekly_hotspots", "events_hotspots", "gi_star_trips"])
+def test_a_report_reads_its_input_once(spark, tables, cube_plans, job):
+    report = physical_plan(getattr(report_jobs, job)(spark, tables))
+    assert [plan.count("FileScan parquet") for plan in cube_plans] == [1]
+    assert tables not in report and "FileScan parquet [x" in report
+
+
+def test_trip_report_stays_in_the_jvm_and_prunes_its_scan(spark, tables, cube_plans):
+    report = physical_plan(report_jobs.hotspot_top_cells_trips(spark, tables))
+    plan = "\n".join([*cube_plans, report])
     assert "PythonEval" not in plan and "ArrowEval" not in plan and "BatchEvalPython" not in plan
     assert "CartesianProduct" not in plan
     scans = re.findall(r"FileScan parquet \[([^\]]*)\]", plan)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hotcube.operators.grid import GridSpec
 from hotcube.operators.panel import LAGS, busy_squares, square_day_panel, with_history
-from hotcube.plans.prediction_jobs import classify_from_cube, forecast_from_cube
+from hotcube.plans.prediction_jobs import classify_from_cube, day_scores, forecast_from_cube
 
 SPEC = GridSpec(cell_size=0.01, days=120)
 
@@ -84,3 +84,19 @@ def test_classifier_ranks_next_day_hot_spots(spark):
     )
     assert test.filter("label = 1").count() > 0
     assert BinaryClassificationEvaluator().evaluate(test) > 0.99
+
+
+def test_held_out_days_choose_no_square_and_move_no_score(spark):
+    cube = weekly_cube(spark)
+    late = cube_frame(spark, [(70, 70, t, 500) for t in range(101, 121)])
+    both = cube.unionByName(late)
+    squares = forecast_from_cube(both, SPEC, min_days=10, test_days=20).select("x").distinct().collect()
+    assert sorted(r.x for r in squares) == [10, 12, 20]
+    before, after = ({(r.x, r.y, r.t): r.z_score for r in day_scores(c, SPEC, 20).collect()} for c in (cube, both))
+    assert before == {k: z for k, z in after.items() if k[0] != 70}
+
+
+def test_without_busy_squares_predictions_are_empty(spark):
+    cube = weekly_cube(spark)
+    assert forecast_from_cube(cube, SPEC, min_days=200).count() == 0
+    assert classify_from_cube(cube, day_scores(cube, SPEC), SPEC, min_days=200).count() == 0

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hotcube.operators.components import connected_components
 from hotcube.operators.tiles import assign_tiles
 from hotcube.plans import storage
+from hotcube.plans.line_jobs import land_lines
 from hotcube.plans.maintenance import merge_received_days
 from hotcube.plans.report_jobs import spec_cells
 from hotcube.session import FileSystemPaths, fresh_path
@@ -37,6 +38,39 @@ def test_a_stopped_replacement_keeps_the_old_table(spark, monkeypatch):
     assert spark.read.parquet(path).count() == 5
 
 
+def test_a_stopped_upsert_loses_no_row(spark, monkeypatch):
+    path, schema = fresh_path(spark, "upsert"), "id bigint, v bigint, part bigint"
+
+    def upsert(*rows):
+        storage.upsert_partitions(spark, spark.createDataFrame(rows, schema), path, ["id"], "part", schema)
+
+    def rows():
+        return sorted((r.id, r.v, r.part) for r in storage.read_current(spark, path, schema).collect())
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    assert rows() == []
+    upsert((1, 1, 0), (2, 1, 0), (3, 1, 1))
+    monkeypatch.setattr(FileSystemPaths, "replace", stop)
+    with pytest.raises(RuntimeError):
+        upsert((1, 2, 0))
+    monkeypatch.undo()
+    assert rows() == [(1, 1, 0), (2, 1, 0), (3, 1, 1)]
+    for _ in range(2):
+        upsert((1, 2, 0))
+        assert rows() == [(1, 2, 0), (2, 1, 0), (3, 1, 1)]
+
+
+def test_landing_another_input_keeps_the_first_ones_rejects(spark):
+    base = fresh_path(spark, "landing")
+    for name in ("first", "second", "second"):
+        # Made-up unreadable lines.
+        lines = spark.createDataFrame([(f"{name},x",)], "value string")
+        assert land_lines(lines, f"{base}/points", f"{base}/rejects", name).count() == 0
+    assert sorted(r.value for r in spark.read.parquet(f"{base}/rejects").collect()) == ["first,x", "second,x"]
+
+
 def test_a_received_day_that_lands_late_counts(spark):
     def trip(i, received, passengers):
         return (i, dt.datetime(2015, 3, received), dt.datetime(2015, 3, 1, 8), -73.9, 40.7, passengers)
