@@ -137,8 +137,9 @@ def taken_by_rate(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``rates(doc_id, rate)`` takes, each at most once.
 
     A rate of 1 or more always takes a row; below that, the row's chance is drawn by a
-    hash of ``doc_id``, so every run takes the same rows. Rows without a rate go.
+    hash of ``doc_id``, so every run takes the same rows. Rows without a rate go; those
+    without a ``doc_id`` are drawn together.
     """
     chance = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_003)) / 1_000_003
-    taken = rates.where(chance < F.col("rate")).select("doc_id").distinct()
-    return docs.join(taken, "doc_id", "left_semi")
+    taken = rates.where(chance < F.col("rate")).select(F.col("doc_id").alias("_taken")).distinct()
+    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_taken")), "left_semi")

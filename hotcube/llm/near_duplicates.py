@@ -191,10 +191,11 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     white space, A-Z count as lower case, and a text of fewer words is one
     shingle. A NULL or blank text has no shingles and stands alone. Rows
     repeating a ``doc_id`` must repeat its text; they are repeated in the result.
-    Other columns are ignored; no documents give no rows.
+    A row without a ``doc_id`` links nothing and has no component. Other columns are
+    ignored; no documents give no rows.
     """
     sets = stored(_sets(docs, size, percent))
-    some = sets.where("n_shingles > 0")
+    some = sets.where("n_shingles > 0 and doc_id is not null")
     classes = stored(some.groupBy("d1", "d2", "n_shingles", "p").agg(F.min("doc_id").alias("doc")))
     groups = classes.groupBy("p", "n_shingles").agg(F.min("doc").alias("head"), F.count("*").alias("members"))
     members = classes.join(groups, ["p", "n_shingles"]).select("head", "doc", "members")
@@ -251,9 +252,8 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     key = ["d1", "d2", "n_shingles", "p"]
     named = classes.join(joined.withColumnRenamed("id", "doc"), "doc", "left")
     named = named.select(*key, F.coalesce("component", "doc").alias("component_id"))
-    return sets.join(named, key, "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
+    return sets.join(named, key, "left").select("doc_id", "n_shingles", component.alias("component_id"))
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -262,6 +262,10 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """``docs`` with all columns and only the smallest ``doc_id`` of each group of near duplicates."""
+    """``docs`` with all columns and only the smallest ``doc_id`` of each group of near duplicates.
+
+    A ``doc_id`` stays once; rows without one are not compared and stay.
+    """
     first = near_duplicates(docs, size, percent).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(docs.where("doc_id is null"))

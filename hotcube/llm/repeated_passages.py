@@ -200,7 +200,7 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Positions count the bytes of the UTF-8 text; a window is ``length`` bytes long.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def segments(batches):
         for rows, data, offsets in text_slices(batches):
@@ -293,7 +293,8 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ``removed`` lists the byte spans (start, end) that occur earlier in the
     corpus, ``kept`` holds the other bytes. A NULL text is empty; a text under
     ``length`` bytes keeps all. Rows repeating a ``doc_id`` must repeat its
-    text; they count as one document and each give a row. Other columns are ignored.
+    text; they count as one document and each give a row. A row without a ``doc_id`` has
+    no place in the order: it keeps all and makes no other text a repeat. Other columns are ignored.
     """
 
     def result(rows, texts, spans):
@@ -317,7 +318,8 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``docs`` with all columns, its texts without the passages that occur earlier.
 
-    A character cut in two by a removed span goes whole. Texts without repeats stay as they are.
+    A character cut in two by a removed span goes whole. Texts without repeats stay as they are,
+    and so do rows without a ``doc_id``.
     """
 
     def result(rows, texts, spans):
