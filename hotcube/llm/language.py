@@ -30,6 +30,8 @@ SAMPLE = 400
 #: What a text with no letter, or without any learned language, is called.
 UNKNOWN = "und"
 
+#: Bytes of text whose vectors are held at once: short texts take many times their size.
+_SLICE_BYTES = 1 << 18
 _LETTERS = np.full(256, ord(" "), np.uint32)
 _LETTERS[ord("a") : ord("z") + 1] = np.arange(ord("a"), ord("z") + 1)
 _LETTERS[128:] = np.arange(128, 256)
@@ -49,10 +51,10 @@ class LanguageModel:
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """(rows, their n-gram counts, their byte lengths)."""
-    for whole in batches:
+    for whole, _, _ in text_slices(batches, size=_SLICE_BYTES):
         lower = pa.RecordBatch.from_arrays([pc.utf8_lower(whole.column("text"))], names=["text"])
         at = 0
-        for part, data, offsets in text_slices(iter([lower])):
+        for part, data, offsets in text_slices(iter([lower]), size=_SLICE_BYTES):
             n = len(part)
             letters = _LETTERS[data]
             text = np.repeat(np.arange(n), np.diff(offsets)) * (2 * CELLS)

@@ -44,6 +44,8 @@ def text_slices(
             hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + size, "right")) - 1)
             yield batch.slice(lo, hi - lo), data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo]
             lo = hi
+        # An idle worker would otherwise keep the room of the batches it has read.
+        pa.default_memory_pool().release_unused()
 
 
 def ascii_lower(data: np.ndarray) -> np.ndarray:
