@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotcube.llm.language import accepted_documents, fit_languages
-from hotcube.llm.mixing import WEIGHTS, label_domains, mixing_rates, taken_by_rate
+from hotcube.llm.mixing import UNWANTED, WEIGHTS, label_domains, mixing_rates, taken_by_rate
 from hotcube.llm.near_duplicates import one_of_each
 from hotcube.llm.packing import pack
 from hotcube.llm.repeated_passages import without_repeated_passages
@@ -38,7 +38,7 @@ def first_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mixed_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents taken at the rates that bring clean, noisy and toxic text to their target weights."""
     labels = label_domains(read_table(spark, sf_dir, "labels"))
-    return taken_by_rate(docs, mixing_rates(docs, labels, WEIGHTS))
+    return taken_by_rate(docs, mixing_rates(docs, labels, WEIGHTS, unwanted=UNWANTED))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

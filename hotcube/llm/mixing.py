@@ -11,6 +11,8 @@ and the classifier's weights.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -29,6 +31,8 @@ SAMPLE = 4000
 PENALTY = 0.002
 #: Target weights of the domains told apart by the labels table.
 WEIGHTS = {"clean": 0.97, "noisy": 0.03, "toxic": 0.0}
+#: Domains that may stay below their weight: a corpus without them is as good.
+UNWANTED = ("noisy", "toxic")
 
 
 def _words(docs: DataFrame) -> DataFrame:
@@ -70,6 +74,7 @@ def mixing_rates(
     weights: dict[str, float],
     total: float | None = None,
     sample: int = SAMPLE,
+    unwanted: Collection[str] = (),
 ) -> DataFrame:
     """``(doc_id, n_tokens, domains, rate)`` for every row of ``docs(doc_id, text)``.
 
@@ -78,6 +83,8 @@ def mixing_rates(
     probability, and ``rate`` is how often to take the document, so that the
     expected tokens of every domain are its share of ``total`` tokens. Without
     ``total``, the corpus is as large as it can be without any domain growing.
+    The weights of ``unwanted`` domains are upper limits: such a domain never grows
+    to reach its share, and its scarcity does not make the corpus smaller.
 
     Tokens are words. A NULL or empty text has none and does not affect the fit;
     repeated rows count each. Labels without a document, of an unknown domain or
@@ -87,6 +94,7 @@ def mixing_rates(
     """
     domains = sorted(weights)
     share = np.array([weights[d] for d in domains]) / sum(weights.values())
+    wanted = np.array([d not in unwanted for d in domains], bool)
     tokens = F.regexp_count(F.coalesce("text", F.lit("")), F.lit("\\S+")).cast("long")
     counted = docs.select("doc_id", "text", tokens.alias("n_tokens"))
     scored = stored(_with_probabilities(counted, labels, domains, sample))
@@ -105,8 +113,8 @@ def mixing_rates(
     rate = F.lit(1.0)
     now, curve = sums(rate)
     if total is None:
-        total = min((have / s for have, s in zip(now, share) if s > 0), default=0.0)
-    target = share * total
+        total = min((have / s for have, s, w in zip(now, share, wanted) if w and s > 0), default=0.0)
+    target = np.where(wanted, share * total, np.minimum(share * total, now))
     error = np.abs(now - target).sum()
     while error > 1e-4 * max(total, 1.0):
         step = np.linalg.lstsq(curve + 1e-9 * np.trace(curve) * np.eye(len(p)), now - target, rcond=None)[0]
@@ -130,7 +138,7 @@ def label_domains(labels: DataFrame) -> DataFrame:
 def document_mixing_rates(spark: SparkSession, tables: str) -> DataFrame:
     """How often to take each document for a corpus of clean text with little noise and nothing toxic."""
     labels = label_domains(read_table(spark, tables, "labels"))
-    return mixing_rates(read_table(spark, tables, "documents"), labels, WEIGHTS)
+    return mixing_rates(read_table(spark, tables, "documents"), labels, WEIGHTS, unwanted=UNWANTED)
 
 
 def taken_by_rate(docs: DataFrame, rates: DataFrame) -> DataFrame:

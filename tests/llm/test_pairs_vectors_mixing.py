@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hotcube.llm.mixing import mixing_rates, taken_by_rate
+from hotcube.llm.mixing import UNWANTED, WEIGHTS, mixing_rates, taken_by_rate
 from hotcube.llm.neighbours import nearest_neighbours
 from hotcube.llm.preferences import format_preferences
 
@@ -61,3 +61,17 @@ def test_rates_bring_domains_to_their_weights(spark):
     assert sum(i % 2 for i in taken if i < 200) >= 95
     assert mixing_rates(docs.limit(0), labels, {"a": 1.0}).count() == 0
     assert mixing_rates(docs, labels.limit(0), {"a": 0.5, "b": 0.5}).count() == 202
+
+
+@pytest.mark.parametrize("noisy, toxic", [(10, 0), (0, 0), (10, 50), (0, 50)])
+def test_scarce_noise_costs_no_clean_text(spark, noisy, toxic):
+    # Made-up noise and insults, in 1000 documents of equal length.
+    kinds = ["noisy"] * noisy + ["toxic"] * toxic + ["clean"] * (1000 - noisy - toxic)
+    text = {"noisy": "zxq qqj vvk ", "toxic": "vilex grubbo snark ", "clean": "sun sea sand "}
+    docs = spark.createDataFrame([(i, text[k] * 10) for i, k in enumerate(kinds)], "doc_id long, text string")
+    labels = spark.createDataFrame(list(enumerate(kinds)), "doc_id long, domain string")
+    rates = mixing_rates(docs, labels, WEIGHTS, unwanted=UNWANTED)
+    taken = {r.doc_id for r in taken_by_rate(docs, rates).collect()}
+    n = {k: sum(kinds[i] == k for i in taken) for k in text}
+    assert n["clean"] >= 0.99 * kinds.count("clean")
+    assert n["toxic"] <= 0.05 * toxic
