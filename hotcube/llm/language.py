@@ -73,6 +73,11 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             at += n
 
 
+def _lettered(rows: pa.RecordBatch) -> np.ndarray:
+    """Whether each text has a letter."""
+    return np.array([t is not None and any(map(str.isalpha, t)) for t in rows.column("text").to_pylist()], bool)
+
+
 def _vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     x = np.log1p(counts) * idf
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
@@ -92,11 +97,33 @@ def _cluster(x: np.ndarray, k: int, passes: int = 12) -> np.ndarray:
     return c[np.bincount(near, minlength=len(c)) >= 0.05 * len(x)]
 
 
+def _floors(nearest: list[tuple[int, float]], least: int = 50) -> np.ndarray:
+    """Least cosine accepted for each length band, from the (bytes, cosine) of labelled texts.
+
+    It is half of the least cosine in the band, so only what resembles no language goes. A
+    band with fewer than ``least`` texts also looks at the next shorter ones, whose cosines
+    are lower; lengths that still have too few reject nothing.
+    """
+    bands: list[list[float]] = [[] for _ in range(64)]
+    for size, cosine in nearest:
+        bands[int(size).bit_length()].append(cosine)
+    floor = np.zeros(64, np.float32)
+    for band in range(64):
+        known: list[float] = []
+        for near in reversed(bands[: band + 1]):
+            known += near
+            if len(known) >= least:
+                floor[band] = 0.5 * min(known)
+                break
+    return floor
+
+
 def fit_languages(labelled: DataFrame, centroids: int = CENTROIDS, sample: int = SAMPLE) -> LanguageModel:
     """Learn from ``labelled(doc_id, text, lang)``; rows without a text or language teach nothing.
 
     The n-gram weights come from all rows. The centroids are clustered from
-    about ``sample`` rows per language, drawn by a hash of ``doc_id``.
+    about ``sample`` rows per language, drawn by a hash of ``doc_id``; those
+    without a letter are left out.
     """
     rows = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
 
@@ -116,10 +143,11 @@ def fit_languages(labelled: DataFrame, centroids: int = CENTROIDS, sample: int =
     def draw(batches):
         for part, counts, lengths in _counts(batches):
             x = _vectors(counts, idf).astype(np.float16)
-            yield pa.RecordBatch.from_arrays(
+            rows = pa.RecordBatch.from_arrays(
                 [part.column("lang"), pa.array(lengths), pa.array([v.tobytes() for v in x], pa.binary())],
                 names=["lang", "size", "x"],
             )
+            yield rows.filter(pa.array(_lettered(part)))
 
     share = F.create_map(*(F.lit(v) for name in names for v in (name, min(1.0, sample / sizes[name])))) if names else None
     drawn = []
@@ -135,12 +163,7 @@ def fit_languages(labelled: DataFrame, centroids: int = CENTROIDS, sample: int =
             found.append(c)
             owner += [i] * len(c)
             nearest += zip((r.size for r in mine), (x @ c.T).max(1))
-    floor = np.zeros(64, np.float32)
-    for band in range(64):
-        # Half of the least cosine of labelled texts of this length or shorter: only what resembles none goes.
-        # Lengths with few examples reject nothing.
-        known = [cos for size, cos in nearest if size.bit_length() <= band]
-        floor[band] = 0.5 * min(known) if len(known) >= 50 else 0
+    floor = _floors(nearest)
     stack = np.concatenate(found) if found else np.zeros((0, 2 * CELLS), np.float32)
     return LanguageModel(names, idf, stack.astype(np.float32), np.array(owner, np.int64), floor)
 
@@ -148,8 +171,7 @@ def fit_languages(labelled: DataFrame, centroids: int = CENTROIDS, sample: int =
 def _judged(model: LanguageModel, batches: Iterator[pa.RecordBatch]):
     """(rows, language, cosine, accepted) of runs of rows."""
     for part, counts, lengths in _counts(batches):
-        texts = part.column("text")
-        lettered = np.array([t is not None and any(map(str.isalpha, t)) for t in texts.to_pylist()], bool)
+        lettered = _lettered(part)
         if len(model.centroids):
             cosine = _vectors(counts, model.idf) @ model.centroids.T
             best = np.argmax(cosine, axis=1)

@@ -108,6 +108,12 @@ def test_languages_are_told_apart_and_noise_is_rejected(spark):
     docs = spark.createDataFrame(odd, "doc_id long, text string, lang string")
     assert [r.lang_pred for r in identify_languages(docs, model).orderBy("doc_id").collect()] == ["xx", "yy", "und", "und", "und"]
     assert [r.doc_id for r in accepted_documents(docs, model).orderBy("doc_id").collect()] == [0, 1]
+    # Labelled texts that resemble nothing, made up, and one empty: they say nothing about long ones.
+    short = [(i, t, "xx") for i, t in enumerate(["", "12", "qzqqz", "zzq"], 1000)]
+    model = fit_languages(spark.createDataFrame(rows + short, docs.schema))
+    other = " ".join(rng.choices(["huch", "pfiff", "jambe", "boeuf", "noch"], k=30))
+    long = spark.createDataFrame([(0, rows[0][1], None), (1, rows[1][1], None), (2, other, None)], docs.schema)
+    assert [r.doc_id for r in accepted_documents(long, model).orderBy("doc_id").collect()] == [0, 1]
     empty = fit_languages(docs.limit(0))
     assert {r.lang_pred for r in identify_languages(docs, empty).collect()} == {"und"}
 
