@@ -43,23 +43,29 @@ _LONGEST = 64
 class ByteTokenizer:
     """Token ids of a byte-level BPE vocabulary in a ``tokenizers`` JSON file.
 
-    Special tokens written out in a text are ordinary text. A piece of text
-    between white space always gives the same ids, so each worker merges a
-    frequent piece once and then looks it up.
+    An added token such as an end mark, written out in a text, gives its own id, and
+    the text before and after it is encoded apart. A piece of text between white space
+    always gives the same ids, so each worker merges a frequent piece once and then
+    looks it up.
     """
 
     def __init__(self, vocabulary: str):
         model = json.loads(vocabulary)
-        special = {t["content"] for t in model["added_tokens"]}
+        added = {t["content"]: t["id"] for t in model["added_tokens"]}
+        if any(t[k] for t in model["added_tokens"] for k in ("single_word", "lstrip", "rstrip")):
+            raise ValueError("added tokens that depend on the text around them are not supported")
         # The file writes printable bytes as themselves and the others as characters from U+0100 on.
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
         byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-        ranks = {bytes(byte[c] for c in t): i for t, i in model["model"]["vocab"].items() if t not in special}
+        ranks = {bytes(byte[c] for c in t): i for t, i in model["model"]["vocab"].items() if t not in added}
         self._encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self._sizes = np.zeros(max(ranks.values()) + 1, np.int64)
         self._sizes[list(ranks.values())] = [len(t) for t in ranks]
-        self.dtype = np.dtype("<u2" if len(self._sizes) <= 1 << 16 else "<u4")
+        self.dtype = np.dtype("<u2" if max(*ranks.values(), *added.values()) < 1 << 16 else "<u4")
+        self._added = {t: np.array([i], self.dtype).tobytes() for t, i in added.items()}
+        # Where several match, the longest counts.
+        self._marks = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True))) or '(?!)'})")
         self._known: dict[str, bytes] = {}
 
     def _learn(self, pieces: list[str]) -> None:
@@ -74,6 +80,13 @@ class ByteTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed little-endian ids of each text."""
+        # Every second part is an added token.
+        parts = [self._marks.split(t) for t in texts]
+        ids = iter(self._merged([p for s in parts for p in s[::2]]))
+        return [b"".join(self._added[p] if i % 2 else next(ids) for i, p in enumerate(s)) for s in parts]
+
+    def _merged(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts without added tokens."""
         split = [None if _SEPARATORS.search(t) else _PIECE.findall(t) for t in texts]
         new = set().union(*(s for s in split if s)).difference(self._known)
         if len(self._known) + len(new) > _REMEMBERED:

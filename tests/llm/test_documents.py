@@ -79,8 +79,8 @@ def test_repeated_passages_match_a_scan_of_every_window(spark, texts):
 def test_packed_pieces_give_back_every_token(spark, texts):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(file)
-    tokenizer.encode_special_tokens = True
-    special = [*texts, "a <|endoftext|> b", "x\x1cy  z \n\n 12 it's"]
+    mark = "<|endoftext|>"
+    special = [*texts, f"a {mark} b", f"{mark}{mark} it's {mark}\n", f"<|endoftext| {mark}", "x\x1cy  z \n\n 12 it's"]
     pieces = pack(frame(spark, special), file, length=64).toPandas().sort_values(["doc_id", "start"])
     ids = pieces.groupby("doc_id").ids.agg(lambda x: np.frombuffer(b"".join(map(bytes, x)), "<u4").tolist())
     assert ids.to_dict() == {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for i, t in enumerate(special)}
