@@ -1,10 +1,11 @@
 """Scoring texts with a maximum-entropy language model over word classes.
 
-A word's probability has two factors: that of its class given the words before it,
+A word's probability has two factors, both given the words before it: that of its class,
 and that of the word within its class. The classes come from clustering frequent
-words by what follows them; rarer words share one class, and the end of a text has
-its own. The class is predicted by a softmax over hashed features: the previous
-word, the one before it (a skip), and both together. Tasks update the weights by
+words by what follows them; a hash deals rarer words over classes of their own, and the
+end of a text has one. Each factor is a softmax over hashed features: the previous
+word, the one before it (a skip), and both together. A class of rarer words has places
+that several share; their counts tell them apart. Tasks update the weights by
 gradient steps over their own documents, and after each round the cluster averages them.
 
 Word counts cover the whole training corpus. Only a fixed number of frequent words is
@@ -27,15 +28,23 @@ from hotcube.llm.textarrays import PrefixHash, ascii_lower, mix, text_slices, wo
 from hotcube.session import stored
 from hotcube.sources.tables import read_table
 
-#: Frequent words that get classes, their classes, and the most frequent ones that describe what follows.
-HEAD, CLASSES, FOLLOWERS = 8192, 30, 256
+#: Frequent words that get classes, their clusters, and the most frequent ones that describe what follows.
+HEAD, CLUSTERS, FOLLOWERS = 8192, 30, 256
+#: Places in a class; a larger cluster of words forms several classes.
+PLACES = 128
+#: Classes that the rarer words are dealt over.
+RARE_CLASSES = 16
 #: Frequent words whose counts travel with the model instead of through the join.
 KNOWN = 1 << 17
 #: Cells of the hashed previous word, skipped word, and pair of words.
 CELLS = (4096, 4096, 16384)
+#: Rows of weights that pairs of a feature cell and a class are hashed to.
+PAIRS = 1 << 16
 #: Rounds of training; each covers its share of the documents.
 ROUNDS = 2
-_RARE, _END = CLASSES, CLASSES + 1
+_RARE = CLUSTERS + HEAD // PLACES
+_END = _RARE + RARE_CLASSES
+_NEVER = -1e9
 _END_HASH = np.uint64(0x1234567)
 
 
@@ -65,42 +74,47 @@ def _context(hashes: np.ndarray, opens: np.ndarray) -> np.ndarray:
     return np.stack([(x % np.uint64(c)).astype(np.int64) + b for x, c, b in zip((one, mix(two), both), CELLS, base)])
 
 
+def _rounded(x: np.ndarray) -> np.ndarray:
+    """Floats with 10 bits after the leading one, which compress to half the size."""
+    bits = x.astype(np.float32).view(np.uint32)
+    return ((bits + np.uint32(1 << 12)) & np.uint32(0xFFFFE000)).view(np.float32)
+
+
 @dataclass
-class LanguageModel:
-    """Counts of the training corpus, classes of frequent words, and feature weights."""
+class Softmax:
+    """A softmax whose scores are sums of the weights of three feature cells and a bias."""
 
-    tokens: int
-    distinct: int
-    #: Hashes of the most frequent words, sorted, with their counts and classes (the rare class for most).
-    known: np.ndarray
-    counts: np.ndarray
-    classes: np.ndarray
-    weights: np.ndarray = field(default_factory=lambda: np.zeros((sum(CELLS), CLASSES + 2), np.float32))
-    bias: np.ndarray = field(default_factory=lambda: np.zeros(CLASSES + 2, np.float32))
+    weights: np.ndarray
+    #: One row for each group of outcomes.
+    bias: np.ndarray
 
-    def place(self, hashes: np.ndarray) -> np.ndarray:
-        """Position among the known words, -1 for others."""
-        if not len(self.known):
-            return np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
-        return np.where(self.known[at] == hashes, at, -1)
+    def __getstate__(self) -> tuple:
+        """Compressed, as every executor keeps a copy on disk."""
+        return self.weights.shape, zlib.compress(_rounded(self.weights).tobytes(), 1), self.bias
 
-    def class_of(self, hashes: np.ndarray, place: np.ndarray) -> np.ndarray:
-        found = np.where(place >= 0, self.classes[place] if len(self.known) else _RARE, _RARE)
-        return np.where(hashes == _END_HASH, _END, found)
+    def __setstate__(self, state: tuple) -> None:
+        shape, packed, self.bias = state
+        self.weights = np.frombuffer(zlib.decompress(packed), np.float32).reshape(shape)
 
-    def log_classes(self, cells: np.ndarray) -> np.ndarray:
-        """Natural log-probability of every class for each column of feature cells."""
+    def _scores(self, cells: np.ndarray, group: np.ndarray | int) -> np.ndarray:
         x = self.weights[cells[0]]
         x += self.weights[cells[1]]
         x += self.weights[cells[2]]
-        x += self.bias
+        x += self.bias[group]
         x -= x.max(1, keepdims=True)
-        return x - np.log(np.exp(x).sum(1, keepdims=True))
+        return x
 
-    def learn(self, cells: np.ndarray, wanted: np.ndarray, seen: np.ndarray, rate: float = 0.3) -> None:
+    def log(self, cells: np.ndarray, wanted: np.ndarray, group: np.ndarray | int = 0) -> np.ndarray:
+        """Natural log-probability of the wanted outcome for each column of feature cells."""
+        x = self._scores(cells, group)
+        chosen = x[np.arange(len(wanted)), wanted]
+        return chosen - np.log(np.exp(x, out=x).sum(1))
+
+    def learn(self, cells: np.ndarray, wanted: np.ndarray, seen: np.ndarray, group: np.ndarray | int = 0, rate: float = 0.3) -> None:
         """One gradient step, scaled per cell by the squares of its past gradients (``seen``)."""
-        slope = np.exp(self.log_classes(cells))
+        slope = self._scores(cells, group)
+        np.exp(slope, out=slope)
+        slope /= slope.sum(1, keepdims=True)
         slope[np.arange(len(wanted)), wanted] -= 1
         for row in cells:
             order = np.argsort(row, kind="stable")
@@ -112,6 +126,54 @@ class LanguageModel:
             self.weights[cell] -= rate * total / np.sqrt(seen[cell] + 1)[:, None]
 
 
+def _pairs(cells: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Rows of weights for each feature cell together with the word's class."""
+    return (mix((cells * (_END + 1) + classes).astype(np.uint64)) % np.uint64(PAIRS)).astype(np.int64)
+
+
+@dataclass
+class LanguageModel:
+    """Counts of the training corpus, classes of frequent words, and feature weights."""
+
+    tokens: int
+    distinct: int
+    #: Hashes of the most frequent words, sorted, with their counts.
+    known: np.ndarray
+    counts: np.ndarray
+    #: Class and place in it of the known words; the first rare class stands for a word that is dealt by its hash.
+    classes: np.ndarray
+    places: np.ndarray
+    #: Tokens and distinct words at each place of the rare classes.
+    rare_tokens: np.ndarray = field(default_factory=lambda: np.zeros(RARE_CLASSES * PLACES, np.int64))
+    rare_words: np.ndarray = field(default_factory=lambda: np.zeros(RARE_CLASSES * PLACES, np.int64))
+    #: Predict the class, and the place within a class.
+    outer: Softmax | None = None
+    inner: Softmax | None = None
+
+    def place(self, hashes: np.ndarray) -> np.ndarray:
+        """Position among the known words, -1 for others."""
+        if not len(self.known):
+            return np.full(len(hashes), -1)
+        at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
+        return np.where(self.known[at] == hashes, at, -1)
+
+    def class_of(self, hashes: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(class, place in the class) of each word."""
+        dealt = _dealt(hashes)
+        classes, places = _RARE + dealt // PLACES, dealt % PLACES
+        if len(self.known):
+            frequent = (place >= 0) & (self.classes[place] < _RARE)
+            classes = np.where(frequent, self.classes[place], classes)
+            places = np.where(frequent, self.places[place], places)
+        end = hashes == _END_HASH
+        return np.where(end, _END, classes), np.where(end, 0, places)
+
+
+def _dealt(hashes: np.ndarray) -> np.ndarray:
+    """Place of rarer words, counted through all rare classes."""
+    return (hashes >> np.uint64(40)).astype(np.int64) % (RARE_CLASSES * PLACES)
+
+
 def _count_words(docs: DataFrame) -> DataFrame:
     """``(word, n)`` over all texts, words as hashes."""
 
@@ -160,8 +222,8 @@ def _block(block: int, n: int, cells: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({"block": [int(block)], "n": [int(n)], "cells": [packed]})
 
 
-def _word_classes(docs: DataFrame, model: LanguageModel) -> np.ndarray:
-    """Classes of the known words: frequent ones clustered by the frequent words around them."""
+def _word_classes(docs: DataFrame, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """Classes of the known words and places in them: frequent ones clustered by the frequent words around them."""
     head = np.argsort(-model.counts, kind="stable")[:HEAD]
     rank = np.full(len(model.known) + 1, -1)
     rank[head] = np.arange(len(head))
@@ -183,19 +245,36 @@ def _word_classes(docs: DataFrame, model: LanguageModel) -> np.ndarray:
             yield _block(i, 1, part)
 
     found = _summed(docs.select("text").mapInArrow(follow, _BLOCKS))
-    classes = np.full(len(model.known), _RARE)
-    if not found:
-        return classes
+    classes, places = np.full(len(model.known), _RARE), np.zeros(len(model.known), np.int64)
+    if not found or not len(head):
+        return classes, places
     x = np.sqrt(np.concatenate([found[i][1] for i in range(32)]).reshape(HEAD, -1)[: len(head)])
     x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
     rng = np.random.default_rng(0)
-    centres = x[rng.permutation(len(x))[:CLASSES]]
+    centres = x[rng.permutation(len(x))[:CLUSTERS]]
     for _ in range(20):
         near = np.argmax(x @ centres.T, axis=1)
         centres = np.stack([x[near == i].sum(0) if (near == i).any() else centres[i] for i in range(len(centres))])
         centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
-    classes[head] = near
-    return classes
+    made = 0
+    for i in range(len(centres)):
+        # From the most frequent word on.
+        mine = head[near == i]
+        nth = np.arange(len(mine))
+        classes[mine], places[mine] = made + nth // PLACES, nth % PLACES
+        made += -(-len(mine) // PLACES)
+    return classes, places
+
+
+def _biases(model: LanguageModel, ends: int) -> tuple[np.ndarray, np.ndarray]:
+    """Logarithms of the shares of classes, and of places within them; what no word has is never predicted."""
+    n = np.zeros((_END + 1, PLACES))
+    frequent = model.classes < _RARE
+    n[model.classes[frequent], model.places[frequent]] = model.counts[frequent]
+    n[_RARE:_END] = (model.rare_tokens + model.rare_words + 1).reshape(RARE_CLASSES, PLACES)
+    n[_END, 0] = ends + 1
+    log = lambda x: np.where(x > 0, np.log(np.maximum(x, 1)), _NEVER).astype(np.float32)
+    return log(n.sum(1))[None], log(n)
 
 
 def fit_language_model(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
@@ -206,41 +285,53 @@ def fit_language_model(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
     top = vocabulary.where(F.col("word") != int(end)).orderBy(F.desc("n"), "word").limit(KNOWN).toPandas()
     known = top.word.to_numpy(np.int64).view(np.uint64)
     order = np.argsort(known)
-    model = LanguageModel(total[0] or 0, total[1], known[order], top.n.to_numpy(np.int64)[order], np.full(len(top), _RARE))
-    model.classes = _word_classes(docs, model)
-    # The bias starts at the classes' shares, so the features only learn what differs from them.
-    share = np.bincount(model.classes, model.counts, minlength=CLASSES + 2)
+    none = np.zeros(len(top), np.int64)
+    model = LanguageModel(total[0] or 0, total[1], known[order], top.n.to_numpy(np.int64)[order], none + _RARE, none)
+    model.classes, model.places = _word_classes(docs, model)
     ends = vocabulary.where(F.col("word") == int(end)).select("n").first()
-    share[_END] = ends.n if ends else 0
-    share[_RARE] += model.tokens - share.sum()
-    model.bias = np.log((share + 1) / (share + 1).sum()).astype(np.float32)
+    dealt = F.shiftrightunsigned("word", 40) % (RARE_CLASSES * PLACES)
+    shared_places = vocabulary.where(F.col("word") != int(end)).groupBy(dealt).agg(F.sum("n"), F.count("*"))
+    for at, tokens, distinct in shared_places.collect():
+        model.rare_tokens[at], model.rare_words[at] = tokens, distinct
+    frequent = model.classes < _RARE
+    np.subtract.at(model.rare_tokens, _dealt(model.known[frequent]), model.counts[frequent])
+    np.subtract.at(model.rare_words, _dealt(model.known[frequent]), 1)
+    # The biases start at the shares, so the features only learn what differs from them.
+    outer, inner = _biases(model, ends.n if ends else 0)
+    model.outer = Softmax(np.zeros((sum(CELLS), _END + 1), np.float32), outer)
+    model.inner = Softmax(np.zeros((PAIRS, PLACES), np.float32), inner)
 
     for turn in range(ROUNDS):
         shared = docs.sparkSession.sparkContext.broadcast(model)
 
         def train(batches):
-            start = shared.value
-            mine = LanguageModel(**(start.__dict__ | {"weights": start.weights.copy()}))
-            seen, n = np.zeros(len(mine.weights), np.float32), 0
+            model = shared.value
+            both = [Softmax(x.weights.copy(), x.bias) for x in (model.outer, model.inner)]
+            seen, n = [np.zeros(len(x.weights), np.float32) for x in both], 0
             for _, data, offsets in text_slices(batches):
                 _, hashes, opens = _tokens(data, offsets)
-                cells, wanted = _context(hashes, opens), mine.class_of(hashes, mine.place(hashes))
-                for i in range(0, len(wanted), 1 << 14):
-                    mine.learn(cells[:, i : i + (1 << 14)], wanted[i : i + (1 << 14)], seen)
-                n += len(wanted)
+                cells, (classes, places) = _context(hashes, opens), model.class_of(hashes, model.place(hashes))
+                for i in range(0, len(hashes), 1 << 14):
+                    part = slice(i, i + (1 << 14))
+                    both[0].learn(cells[:, part], classes[part], seen[0])
+                    both[1].learn(_pairs(cells[:, part], classes[part]), places[part], seen[1], classes[part])
+                n += len(hashes)
             if n:
                 # A cell counts as much as it learned, so tasks that never met it do not dilute it.
-                weight = np.sqrt(seen)
-                for i, part in enumerate(np.array_split(mine.weights * weight[:, None], 16)):
-                    yield _block(i, n, part.ravel())
-                yield _block(16, n, weight)
+                for k, (mine, squares) in enumerate(zip(both, seen)):
+                    weight = np.sqrt(squares)
+                    for i, (part, w) in enumerate(zip(np.array_split(mine.weights, 32), np.array_split(weight, 32))):
+                        yield _block(64 * k + i, n, _rounded((part * w[:, None]).ravel()))
+                    yield _block(64 * k + 32, n, weight)
 
         mine = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == turn)
         found = _summed(mine.select("text").mapInArrow(train, _BLOCKS))
+        shared.destroy()
         if found:
-            total = np.concatenate([found[i][1] for i in range(16)]).reshape(model.weights.shape)
-            weight = found[16][1][:, None]
-            model.weights = np.where(weight > 0, total / np.maximum(weight, 1e-9), model.weights).astype(np.float32)
+            for k, x in enumerate((model.outer, model.inner)):
+                total = np.concatenate([found[64 * k + i][1] for i in range(32)]).reshape(x.weights.shape)
+                weight = found[64 * k + 32][1][:, None]
+                x.weights = np.where(weight > 0, total / np.maximum(weight, 1e-9), x.weights).astype(np.float32)
     return model, vocabulary
 
 
@@ -257,32 +348,28 @@ def score_texts(docs: DataFrame, model: LanguageModel, vocabulary: DataFrame) ->
     end = int(np.uint64(_END_HASH).astype(np.int64))
     ends = vocabulary.where(F.col("word") == end).select("n").first()
     ends = ends.n if ends else 0
-    in_class = np.bincount(model.classes, model.counts, minlength=CLASSES + 2)
-    rare_tokens = model.tokens - ends - in_class[:CLASSES].sum()
-    rare_words = model.distinct - (ends > 0) - int((model.classes != _RARE).sum())
     floor = float(np.log10(model.tokens + model.distinct + 1))
-    rare_floor = float(np.log10(rare_tokens + rare_words + 1))
+    rare_floor = np.log10(model.rare_tokens + model.rare_words + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row of sums per text, and a row per rarer word whose count is still to come."""
         model = shared.value
-        within = np.log10(np.maximum(model.counts, 1) / np.maximum(in_class[model.classes], 1))
         for rows, data, offsets in text_slices(batches):
             text, hashes, opens = _tokens(data, offsets)
             place = model.place(hashes)
-            classes = model.class_of(hashes, place)
+            classes, places = model.class_of(hashes, place)
             cells, chosen = _context(hashes, opens), np.empty(len(hashes))
-            for i in range(0, len(hashes), 1 << 14):
-                part = slice(i, i + (1 << 14))
-                logs = model.log_classes(cells[:, part])
-                chosen[part] = logs[np.arange(len(logs)), classes[part]]
+            for i in range(0, len(hashes), 1 << 12):
+                part = slice(i, i + (1 << 12))
+                chosen[part] = model.outer.log(cells[:, part], classes[part])
+                chosen[part] += model.inner.log(_pairs(cells[:, part], classes[part]), places[part], classes[part])
             known = place >= 0
             count = np.where(known, model.counts[place] if len(model.counts) else 0, 0)
             count[classes == _END] = ends
             single = np.log10(count + 1.0)
             log = chosen / np.log(10)
-            rare = classes == _RARE
-            log += np.where(rare, single - rare_floor, np.where(classes == _END, 0, within[place] if len(within) else 0))
+            # Words that share a place are told apart by their counts.
+            log += np.where((classes >= _RARE) & (classes < _END), single - rare_floor[_dealt(hashes)], 0)
             n = len(rows)
             ids = rows.column("doc_id").to_numpy()
             sums = [np.bincount(text, w, minlength=n) for w in (None, count > 0, single, log)]

@@ -132,6 +132,16 @@ def test_word_probabilities_are_those_of_the_counts(spark, texts):
         assert rows[i].score < 0
 
 
+def test_the_word_before_tells_words_of_a_class_apart(spark):
+    rng = random.Random(2)
+    rows = [(i, " ".join(f"a{k} b{k}" for k in rng.choices(range(300), k=200))) for i in range(1000)]
+    model, vocabulary = fit_language_model(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
+    every = spark.createDataFrame([(0, " ".join(f"a{k} b{k}" for k in range(300)))], "doc_id long, text string")
+    (row,) = score_texts(every, model, vocabulary).collect()
+    # Every second word is certain: -1.24 a token at best, and -2.3 if only its class were predicted.
+    assert row.score / row.n_tokens > -1.9
+
+
 def test_toxic_words_are_found_anywhere_in_a_text(spark):
     rng = random.Random(7)
     words = [f"w{i}" for i in range(300)]
