@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotcube.llm.textarrays import PrefixHash, mix, text_slices
-from hotcube.session import stored
+from hotcube.session import release_shuffles, stored
 from hotcube.sources.tables import read_table
 
 #: Bytes of the strings that may occur only once.
@@ -226,6 +226,8 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return rows.repartition("a").sortWithinPartitions("a", "h", "doc_id", "lo").mapInArrow(_repeats, _MARKS)
 
     marks = stored(merged(docs.mapInArrow(segments, "a long, h long, doc_id long, lo long, n long")))
+    # Each step shuffles about twice the size of the texts; the next one needs only what was stored.
+    release_shuffles(docs.sparkSession)
 
     def edges(batches):
         for rows, data, offsets in text_slices(batches):
@@ -256,7 +258,10 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     windows = _with_ranges(docs, marks.where("edge")).mapInArrow(
         edges, "a long, h long, doc_id long, lo long, n long"
     )
-    return marks.unionByName(merged(windows)).where("not edge").select("doc_id", "lo", "n")
+    found = stored(marks.unionByName(merged(windows)).where("not edge").select("doc_id", "lo", "n"))
+    del windows
+    release_shuffles(docs.sparkSession)
+    return found
 
 
 def _removed(text: bytes, lo: np.ndarray, n: np.ndarray, length: int) -> np.ndarray:

@@ -189,21 +189,26 @@ def _word_evidence(texts: list[str], labels: np.ndarray) -> np.ndarray:
     return np.where(np.abs(ratio) > 3 * error, ratio, 0)
 
 
-def fit_toxicity(labelled: DataFrame, sample: int = SAMPLE, passes: int = 6) -> ToxicityNetwork:
-    """Train on ``labelled(doc_id, text, toxic)``: about ``sample`` texts of each kind, drawn by a hash of ``doc_id``.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, passes: int = 6) -> ToxicityNetwork:
+    """Train on ``docs(doc_id, text)`` that ``labels(doc_id, toxic)`` marks as 1 or 0.
 
-    Each step learns from the most toxic window of each text, as scoring reads it.
+    About ``sample`` labels of each kind are drawn by a hash of ``doc_id``, and only these few
+    rows meet the documents. A document is toxic if any of its labels says so. Each step
+    learns from the most toxic window of each text, as scoring reads it.
     """
     rng = np.random.default_rng(0)
     network = ToxicityNetwork(rng)
-    rows = labelled.where("toxic in (0, 1) and doc_id is not null")
-    sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    labels = labels.where("toxic in (0, 1) and doc_id is not null")
+    labels = labels.groupBy("doc_id").agg(F.max("toxic").cast("double").alias("toxic"))
+    sizes = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
     if not sizes:
         return network
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
-    share = F.create_map(*(F.lit(float(v)) for k, n in sizes.items() for v in (k, min(1.0, sample / n))))
-    drawn = rows.where(chance < share[F.col("toxic").cast("double")]).select("doc_id", "text", "toxic").toPandas()
-    drawn = drawn.sort_values("doc_id")
+    share = F.create_map(*(F.lit(v) for k, n in sizes.items() for v in (k, min(1.0, sample / n))))
+    drawn = F.broadcast(labels.where(chance < share[F.col("toxic")]))
+    drawn = docs.select("doc_id", "text").join(drawn, "doc_id").toPandas().sort_values("doc_id")
+    if drawn.empty:
+        return network
     texts, labels = [t or "" for t in drawn.text], drawn.toxic.to_numpy(np.float32)
     network.w["words"][:, 0] += _word_evidence(texts, labels)
     first, second = ({k: np.zeros_like(v) for k, v in network.w.items()} for _ in range(2))
@@ -242,8 +247,6 @@ def toxicity(docs: DataFrame, network: ToxicityNetwork) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labelled ones."""
     docs, labels = (read_table(spark, tables, name) for name in ("documents", "labels"))
-    labels = labels.groupBy("doc_id").agg(F.max("toxic").cast("double").alias("toxic"))
-    known = docs.select("doc_id", "text").where(~is_held_out(5, 0)).join(labels, "doc_id")
-    scored = toxicity(docs, fit_toxicity(known))
+    scored = toxicity(docs, fit_toxicity(docs, labels.where(~is_held_out(5, 0))))
     predicted = (F.col("score") >= 0.5).cast("int")
     return scored.select("doc_id", is_held_out(5, 0).alias("held_out"), "score", predicted.alias("predicted"))

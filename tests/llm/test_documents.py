@@ -152,7 +152,7 @@ def test_toxic_words_are_found_anywhere_in_a_text(spark):
             text[rng.randrange(len(text))] = rng.choice(["vilex", "grubbo"])  # made-up insults
         rows.append((i, " ".join(text), float(i % 4 == 0)))
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic double")
-    network = fit_toxicity(docs.where("doc_id < 400"))
+    network = fit_toxicity(docs.select("doc_id", "text"), docs.where("doc_id < 400").select("doc_id", "toxic"))
     odd = spark.createDataFrame([(1000, None, None), (1001, "", None)], docs.schema)
     score = {r.doc_id: r.score for r in toxicity(docs.unionByName(odd), network).collect()}
     right = [(score[i] >= 0.5) == (i % 4 == 0) for i in range(400, 500)]

@@ -86,7 +86,9 @@ def test_language_model(docs):
 
 def test_toxicity(docs):
     labelled = docs.withColumn("toxic", F.when(F.col("doc_id") > 1, F.col("doc_id") % 2))
-    assert ids(toxicity(docs, fit_toxicity(labelled))) == ALL
+    assert ids(toxicity(docs, fit_toxicity(docs, labelled))) == ALL
+    nothing = fit_toxicity(docs.limit(0), labelled)
+    assert toxicity(docs.limit(0), nothing).count() == 0
 
 
 def test_mixing(spark, docs):
