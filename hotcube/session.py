@@ -9,6 +9,7 @@ temporary folder.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import tempfile
 import uuid
@@ -60,6 +61,16 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of plans that nothing refers to any more.
+
+    It does so when the JVM collects the plans' memory, which a driver with enough
+    of it may put off until the executors' disks are full.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 class FileSystemPaths:
     """Thin access to the Hadoop filesystem of a path (any URI scheme)."""
 
