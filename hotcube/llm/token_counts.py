@@ -14,7 +14,6 @@ import json
 import os
 import re
 from collections import Counter
-from collections.abc import Iterable
 from functools import lru_cache
 
 import pyarrow as pa
@@ -34,11 +33,13 @@ FREQUENT = 1 << 17
 LONGEST = 64
 #: Distinct pre-tokens that a task sums up before it hands them on.
 HELD = 1 << 18
-#: Characters of a text whose pre-tokens are listed at once.
-_AT_ONCE = 1 << 20
-#: Anything but common white space and letters, digits and signs up to Latin Extended-B. Within
-#: these, lower case and character classes are the same in every version of Unicode.
-_OTHER = re.compile("[^\t\n\r -~\xa1-ɏ]")
+#: Words whose pre-tokens a worker remembers.
+_REMEMBERED = 1 << 18
+#: Anything but letters, digits and signs up to Latin Extended-B. Within these, lower case and
+#: character classes are the same in every version of Unicode.
+_OTHER = re.compile("[^!-~\xa1-\u024f]")
+#: Characters that Python takes for white space and the pattern may not.
+_SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
 class PreTokens:
@@ -55,6 +56,7 @@ class PreTokens:
         splits = [p for p in (parts["pre_tokenizer"] or {}).get("pretokenizers", []) if p["type"] == "Split"]
         if kinds != ["NFC", "Replace", "Lowercase"] or len(splits) != 1 or not splits[0]["invert"]:
             raise ValueError("expected a tokenizer of lower-cased text that is split by one pattern")
+        self._known: dict[str, list[str]] = {}
         self._pattern = regex.compile(splits[0]["pattern"]["Regex"])
         marks = sorted((t["content"] for t in added), key=len, reverse=True)
         self._marks = re.compile("|".join(map(re.escape, marks)) or "(?!)")
@@ -63,20 +65,31 @@ class PreTokens:
         self._pieces = Tokenizer.from_str(json.dumps(parts | {"normalizer": None, "pre_tokenizer": last, "added_tokens": []}))
 
     def count(self, text: str) -> tuple[Counter, int]:
-        """How often each pre-token occurs, and how many added tokens are written in the text."""
-        found, marks = Counter(), 0
-        for i, part in enumerate(self._marks.split(text)):
-            marks += i > 0
-            found.update(self._split(part))
-        return found, marks
-
-    def _split(self, text: str) -> Iterable[str]:
+        """How often each pre-token occurs, and how many added tokens are written in the text.
+
+        White space always separates pre-tokens, so each distinct word is split once.
+        """
+        parts = self._marks.split(text)
+        words, found = Counter(), Counter()
+        for part in parts:
+            words.update([part] if _SEPARATORS.search(part) else part.split())
+        for word, n in words.items():
+            pretokens = self._known.get(word)
+            if pretokens is None:
+                pretokens = self._split(word)
+                if len(word) <= LONGEST:
+                    self._known[word] = pretokens
+            for pretoken in pretokens:
+                found[pretoken] += n
+        if len(self._known) > _REMEMBERED:
+            self._known = {}
+        return found, len(parts) - 1
+
+    def _split(self, text: str) -> list[str]:
         if _OTHER.search(text):
             text = self._normalizer.normalize_str(text)
-            return (text[a:b] for _, (a, b) in self._splitter.pre_tokenize_str(text))
-        if len(text) <= _AT_ONCE:
-            return self._pattern.findall(text.lower())
-        return (m[0] for m in self._pattern.finditer(text.lower()))
+            return [text[a:b] for _, (a, b) in self._splitter.pre_tokenize_str(text)]
+        return self._pattern.findall(text.lower())
 
     def pieces(self, pretokens: list[str]) -> list[int]:
         return [len(e) for e in self._pieces.encode_batch_fast(pretokens, add_special_tokens=False)]
@@ -103,8 +116,8 @@ def pretoken_pieces(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def collect(batches):
         pretokens, found = _pretokens(definition.value), Counter()
         for texts, _, _ in text_slices(batches):
-            for text in texts.column("text").to_pylist():
-                found.update(pretokens.count(text or "")[0])
+            # Texts that a line break separates count like one.
+            found.update(pretokens.count("\n".join(t or "" for t in texts.column("text").to_pylist()))[0])
             if len(found) > HELD:
                 yield rows(found)
                 found = Counter()
