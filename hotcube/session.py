@@ -65,8 +65,10 @@ def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of plans that nothing refers to any more.
 
     It does so when the JVM collects the plans' memory, which a driver with enough
-    of it may put off until the executors' disks are full.
+    of it may put off until the executors' disks are full. Spark's event queues refer to
+    the last plan that ended, so a tiny one takes its place first.
     """
+    spark.range(1).write.format("noop").mode("overwrite").save()
     gc.collect()
     spark.sparkContext._jvm.System.gc()
 
