@@ -57,12 +57,13 @@ FROM ({line_reasons_sql()}) GROUP BY 1
 
 
 def land_lines(lines: DataFrame, points_path: str, quarantine_path: str, landing: str = "lines") -> DataFrame:
-    """Land kept lines as a points table partitioned by day, rejects in quarantine.
+    """Land kept lines as a points table partitioned by landing and day, rejects in quarantine.
 
-    Days are overwritten dynamically: a rerun replaces exactly the days it
-    writes and leaves other days alone, so nothing is appended twice. Likewise the
-    rejects replace only those of an earlier run of the same ``landing``. The lines are
-    classified once and stored, then split into the two outputs.
+    Days are overwritten dynamically: a rerun of a ``landing`` replaces exactly the days it
+    writes and leaves other days alone, so nothing is appended twice, and points of the
+    same day from another landing stay. Likewise the rejects replace only those of an earlier
+    run of the same ``landing``. The lines are classified once and stored, then split into
+    the two outputs. Returns the points of all landings.
     """
     classified = stored(L.classify_lines(lines, SPEC))
     kept = classified.filter(F.col("reason").isNull()).select(*L.POINT_COLUMNS)
@@ -71,11 +72,11 @@ def land_lines(lines: DataFrame, points_path: str, quarantine_path: str, landing
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
-        .parquet(points_path)
+        .parquet(f"{points_path}/landing={landing}")
     )
     rejects = classified.filter(F.col("reason").isNotNull()).select("value", "reason")
     write_quarantine(rejects, f"{quarantine_path}/landing={landing}")
-    landed = read_or_empty(lines.sparkSession, points_path, "day date, lon double, lat double, weight long")
+    landed = read_or_empty(lines.sparkSession, points_path, "landing string, day date, lon double, lat double, weight long")
     return landed.select(F.col("day").cast("date").alias("day"), "lon", "lat", F.col("weight").cast("long"))
 
 

@@ -11,7 +11,8 @@ stop at any point:
     touched layers are rewritten. Each cell remembers ``last_batch``, the
     latest day that added to it, and a day's contribution is applied only to
     cells whose ``last_batch`` is older, so re-running a day after a stop
-    never counts it twice. A day is marked done last.
+    never counts it twice. A day is marked done last, with the number of its rows: one that
+    was merged before it had ended is merged again.
 
 ``upsert_scored_cube``
     The scored cube (cells, box sums, z) and its moments are written as a new
@@ -40,6 +41,7 @@ from hotcube.sources.trips import trips_to_points
 
 SPEC = G.DEFAULT_SPEC
 CELL = ["x", "y", "t"]
+DONE = "day date, rows bigint"
 COUNTED = "x bigint, y bigint, weight bigint, trip_id bigint, batch date, t bigint"
 
 
@@ -48,11 +50,11 @@ COUNTED = "x bigint, y bigint, weight bigint, trip_id bigint, batch date, t bigi
 _read_or_empty = read_or_empty
 
 
-def pending_days(spark: SparkSession, trips: DataFrame, state_dir: str) -> list[dt.date]:
-    """Received days not yet merged, in order (one small row per calendar day)."""
-    done = _read_or_empty(spark, f"{state_dir}/done", "day date")
-    days = trips.select(F.to_date("received_ts").alias("day")).distinct().dropna().join(done, "day", "left_anti")
-    return [r.day for r in days.orderBy("day").collect()]
+def pending_days(spark: SparkSession, trips: DataFrame, state_dir: str) -> dict[dt.date, int]:
+    """Received days with rows not yet merged, in order, and how many rows each has (one small row per calendar day)."""
+    done = _read_or_empty(spark, f"{state_dir}/done", DONE)
+    days = trips.groupBy(F.to_date("received_ts").alias("day")).agg(F.count(F.lit(1)).alias("rows")).dropna()
+    return {r.day: r.rows for r in days.join(done, ["day", "rows"], "left_anti").orderBy("day").collect()}
 
 
 def merge_received_days(
@@ -66,10 +68,10 @@ def merge_received_days(
     """
     days = pending_days(spark, trips, state_dir)
     if max_days is not None:
-        days = days[:max_days]
+        days = dict(list(days.items())[:max_days])
     cube_path, counted_path, done_path = (f"{state_dir}/{p}" for p in ("cube", "counted", "done"))
     if days:
-        batch = trips.filter(F.to_date("received_ts").isin(days))
+        batch = trips.filter(F.to_date("received_ts").isin(list(days)))
         points = trips_to_points(batch, SPEC, dedupe=False, keep=("received_ts",))
         first_seen = points.groupBy("trip_id").agg(
             F.min_by(F.struct("day", "lon", "lat", "weight"), F.col("received_ts")).alias("p"),
@@ -109,7 +111,7 @@ def merge_received_days(
             .parquet(cube_path)
         )
         # 3. only now mark the days done
-        spark.createDataFrame([(d,) for d in days], "day date").write.mode("append").parquet(done_path)
+        spark.createDataFrame(list(days.items()), DONE).write.mode("append").parquet(done_path)
     merged = _read_or_empty(spark, cube_path, "x bigint, y bigint, t bigint, value bigint, last_batch date")
     return merged.select("x", "y", F.col("t").cast("long").alias("t"), "value", "last_batch")
 

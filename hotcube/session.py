@@ -118,10 +118,12 @@ class FileSystemPaths:
         return [str(s.getPath().toString()) for s in self._fs(path).listStatus(self._path(path))]
 
     def signature(self, path: str) -> str:
-        """Short name of a folder's present files: another one once a file is added or changed."""
-        files = self._fs(path).listStatus(self._path(path))
-        seen = sorted(f"{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}" for f in files)
-        return hashlib.sha1("\n".join(seen).encode()).hexdigest()[:16]
+        """Short name of the files under a folder, at any depth: another one once a file is added or changed."""
+        files, seen = self._fs(path).listFiles(self._path(path), True), []
+        while files.hasNext():
+            f = files.next()
+            seen.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+        return hashlib.sha1("\n".join(sorted(seen)).encode()).hexdigest()[:16]
 
     def write_text(self, path: str, text: str) -> None:
         stream = self._fs(path).create(self._path(path), True)

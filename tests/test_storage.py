@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from hotcube.operators.components import connected_components
 from hotcube.operators.tiles import assign_tiles
-from hotcube.plans import storage
+from hotcube.plans import report_jobs, storage
 from hotcube.plans.line_jobs import land_lines
 from hotcube.plans.maintenance import merge_received_days
+from hotcube.plans.report import publish_text
 from hotcube.plans.report_jobs import spec_cells
 from hotcube.session import FileSystemPaths, fresh_path
 
@@ -105,3 +106,59 @@ def test_components_of_a_long_chain_and_a_star(spark):
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {r.id: r.component for r in found} == {i: 0 for i in range(41)} | {i: 1000 for i in range(1000, 1050)}
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_a_day_merged_before_it_ended_is_completed(spark):
+    def trip(i, hour):
+        return (i, dt.datetime(2015, 3, 5, hour), dt.datetime(2015, 3, 1, 8), -73.9, 40.7, 1)
+
+    state = fresh_path(spark, "merge")
+    total = lambda *rows: merge_received_days(spark, spark.createDataFrame(rows, TRIP), state).agg(F.sum("value")).first()[0]
+    assert total(trip(1, 9)) == 1
+    assert total(trip(1, 9), trip(2, 21)) == 2
+    assert total(trip(1, 9), trip(2, 21)) == 2
+
+
+def test_landings_of_one_day_do_not_replace_each_other(spark):
+    base = fresh_path(spark, "landing")
+    line = lambda lon: f"1,2015-03-01 08:00:00,2015-03-01 08:10:00,1,0,0,0,0,0,{lon},40.7"
+    land = lambda name, *lons: land_lines(
+        spark.createDataFrame([(line(lon),) for lon in lons], "value string"), f"{base}/points", f"{base}/rejects", name
+    )
+    assert land("first", -73.9, -73.8).count() == 2
+    assert land("second", -73.7).count() == 3
+    assert sorted(r.lon for r in land("first", -73.6).collect()) == [-73.7, -73.6]
+
+
+def test_a_report_is_kept_unless_replacing_it_is_asked_for(spark):
+    path = fresh_path(spark, "report") + ".txt"
+    lines = lambda text: spark.createDataFrame([(1, text)], "rank int, line string")
+    publish_text(spark, lines("old"), path)
+    with pytest.raises(FileExistsError):
+        publish_text(spark, lines("new"), path)
+    assert spark.read.text(path).first()[0] == "old"
+    publish_text(spark, lines("new"), path, overwrite=True)
+    assert spark.read.text(path).first()[0] == "new"
+
+
+def test_the_daily_report_resumes_and_sees_new_files_at_any_depth(spark, monkeypatch):
+    base = fresh_path(spark, "daily")
+    # Made-up trips on a few squares, so that some stand out.
+    line = lambda i: f"1,2015-03-01 08:00:00,2015-03-01 08:10:00,{i % 4},0,0,0,0,0,{-73.9 - i % 7 / 1000},40.7"
+    write = lambda name, rows: spark.createDataFrame([(line(i),) for i in rows], "value string").write.text(f"{base}/in/{name}")
+    run = lambda name: sorted(map(tuple, report_jobs.daily_report(spark, f"{base}/in", f"{base}/{name}.txt", f"{base}/{name}").collect()))
+    write("a", range(40))
+
+    def stop(*_, **__):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(report_jobs, "publish_text", stop)
+    with pytest.raises(RuntimeError):
+        run("stopped")
+    monkeypatch.undo()
+    assert not FileSystemPaths(spark).exists(f"{base}/stopped.txt")
+    first = run("stopped")
+    assert first == run("whole") and len(first) == 7
+    write("b/deeper", range(3))
+    second = run("stopped")
+    assert second == run("fresh") != first
