@@ -139,6 +139,21 @@ def neighbourhood_sum(
     )
 
 
+def neighbourhood_peaks(
+    cells: DataFrame, radius: int, time_radius: int, method: str = "tiled", tile_size: int = 25
+) -> DataFrame:
+    """The rows of ``cells(x, y, t, value)`` with the highest ``value`` in their box.
+
+    ``value`` may be a struct; equal ones are all peaks. A cell counts against its neighbours whether
+    it is a peak or not. Input keys must be unique.
+    """
+    targets, keys = _expanded(cells, (), radius, time_radius, method, tile_size, carry_source=False)
+    best = targets.groupBy(*keys).agg(F.max("_v").alias("highest"), F.max(F.when(F.col("_self"), F.col("_v"))).alias("value"))
+    return best.filter(F.col("value") == F.col("highest")).select(
+        F.col("tx").alias("x"), F.col("ty").alias("y"), F.col("tt").alias("t"), "value"
+    )
+
+
 def neighbour_values(
     cube: DataFrame,
     by: Sequence[str] = (),

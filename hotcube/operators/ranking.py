@@ -14,7 +14,7 @@ Ties in z are broken by x, y, t ascending, so every ranking is deterministic.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,6 +51,28 @@ def top_cells(
     return ranked.withColumn(rank, F.row_number().over(w)).filter(F.col(rank) <= k)
 
 
+def running(rows: DataFrame, order: Sequence[Column], name: str, function: Callable, column: str) -> DataFrame:
+    """Add ``name``: ``function`` (F.sum, F.min or F.max) of ``column`` over all rows up to this one in ``order``.
+
+    The rows are range-partitioned and checkpointed, so their order is fixed. Each partition starts from the
+    total of those before it (one small row per partition), so no task holds more than its own range.
+    """
+    tagged = checkpoint(rows.orderBy(*order)).withColumns(
+        {"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    )
+    totals = tagged.groupBy("_part").agg(function(column).alias("_total"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select("_part", function("_total").over(earlier).alias("_before"))
+    inside = Window.partitionBy("_part").orderBy("_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    own = function(column).over(inside)
+    combine = {F.sum: lambda a, b: a + F.coalesce(b, F.lit(0)), F.min: F.least, F.max: F.greatest}[function]
+    return (
+        tagged.join(F.broadcast(before), "_part")
+        .withColumn(name, combine(own, F.col("_before")))
+        .drop("_part", "_id", "_before")
+    )
+
+
 def rank_all(
     scores: DataFrame,
     score: str = "z_score",

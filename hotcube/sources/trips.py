@@ -59,19 +59,22 @@ def trips_to_points(
     weight: Column | None = None,
     dedupe: bool = True,
     keep: tuple[str, ...] = (),
+    count_trips: bool = False,
 ) -> DataFrame:
     """Validated weighted drop-off points, one per trip.
 
-    A point needs a drop-off time, a passenger count and a position; with a
+    A point needs a drop-off time, a passenger count and a position; with
+    ``count_trips`` each trip weighs 1, and one without a passenger count is a point too. With a
     ``spec`` the time must fall in its period and the position in its area
     (``spec=None`` leaves that to the caller). ``weight`` defaults to the
     passenger count (zero and negative included); pass ``F.lit(1)`` to
     count trips. Returns ``trip_id, day, lon, lat, weight, ts`` plus ``keep``.
     """
-    w = F.col("passenger_count") if weight is None else weight
+    if weight is None:
+        weight = F.lit(1) if count_trips else F.col("passenger_count")
     condition = (
         F.col("dropoff_ts").isNotNull()
-        & F.col("passenger_count").isNotNull()
+        & (F.lit(count_trips) | F.col("passenger_count").isNotNull())
         & F.col("dropoff_lon").isNotNull()
         & F.col("dropoff_lat").isNotNull()
     )
@@ -89,7 +92,7 @@ def trips_to_points(
         F.to_date("dropoff_ts").alias("day"),
         F.col("dropoff_lon").alias("lon"),
         F.col("dropoff_lat").alias("lat"),
-        w.cast("long").alias("weight"),
+        weight.cast("long").alias("weight"),
         F.col("dropoff_ts").alias("ts"),
         *keep,
     )
