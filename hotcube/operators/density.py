@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotcube.operators.components import connected_components
+from hotcube.operators.grid import wall_micros
 from hotcube.operators.neighbours import neighbour_values
 from hotcube.session import stored
 
@@ -24,13 +25,6 @@ _CELL = ["x", "y", "t"]
 _AXES = (("lon", 0), ("lat", 1), ("at", 2))
 
 
-def _micros(ts: Column) -> Column:
-    """Microseconds of wall-clock time since 1970, whatever the session's time zone."""
-    day = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
-    minutes = (day * 24 + F.hour(ts)) * 60 + F.minute(ts)
-    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
-
-
 def _gap(a: Column, b: Column) -> Column:
     return F.abs(a - b)
 
@@ -49,7 +43,7 @@ def gatherings(
     """
     span = int(minutes * 60_000_000)
     side = metres / 1.5  # the diagonal stays below the distance
-    spots = points.select("trip_id", "lon", "lat", "ts", _micros(F.col("ts")).alias("at"))
+    spots = points.select("trip_id", "lon", "lat", "ts", wall_micros(F.col("ts")).alias("at"))
     cell = (
         F.floor(F.col("lon") * scale[0] / side).cast("long").alias("x"),
         F.floor(F.col("lat") * scale[1] / side).cast("long").alias("y"),

@@ -68,6 +68,13 @@ def hour_layer(ts: Column, first_day: dt.date, step_hours: int) -> Column:
     return int_div(hours, step_hours).cast("long")
 
 
+def wall_micros(ts: Column) -> Column:
+    """Microseconds of wall-clock time since 1970, whatever the session's time zone."""
+    day = F.datediff(F.to_date(ts), F.lit(dt.date(1970, 1, 1))).cast("long")
+    minutes = (day * 24 + F.hour(ts)) * 60 + F.minute(ts)
+    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+
+
 @dataclass(frozen=True)
 class GridSpec:
     """Resolution, study area and period of one hot-spot run."""

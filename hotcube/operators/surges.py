@@ -11,11 +11,11 @@ A place that is always busy has a high ``A``, so it ranks only on the days it is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hotcube.operators.neighbours import neighbourhood_peaks, neighbourhood_sum
-from hotcube.operators.ranking import top_cells
+from hotcube.operators.ranking import rank_all
 
 
 def surge_scores(cube: DataFrame, radius: int = 1, time_radius: int = 1) -> DataFrame:
@@ -49,9 +49,11 @@ def surge_events(cube: DataFrame, k: int = 50, apart: int = 2) -> DataFrame:
     A cell goes if one within ``apart`` steps on every axis ranks better, whether that one stays or not,
     so a gathering that fills many boxes is reported at its peak. Ties go to the lower x, y, t.
     """
-    scores = surge_scores(cube)
-    # The value orders cells as the ranking does and carries what is reported.
-    value = F.struct("llr", (-F.col("x")).alias("x"), (-F.col("y")).alias("y"), (-F.col("t")).alias("t"), "observed", "expected")
-    peaks = neighbourhood_peaks(scores.select("x", "y", "t", value.alias("value")), apart, apart)
-    ranked = top_cells(peaks.select("x", "y", "t", "value.observed", "value.expected", "value.llr"), k, score="llr")
-    return ranked.select("rank", "x", "y", "t", "observed", "expected", "llr")
+    ranked = rank_all(surge_scores(cube), "llr", rank="place")
+    # A single number stands for the whole order, which keeps the search for peaks cheap.
+    peaks = neighbourhood_peaks(ranked.select("x", "y", "t", (-F.col("place")).alias("value")), apart, apart)
+    best = peaks.orderBy(F.desc("value")).limit(k).select((-F.col("value")).alias("place"))
+    found = ranked.join(F.broadcast(best), "place")
+    # At most k rows remain.
+    rank = F.row_number().over(Window.orderBy("place")).alias("rank")
+    return found.select(rank, "x", "y", "t", "observed", "expected", "llr")
