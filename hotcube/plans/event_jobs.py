@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hotcube.operators import grid as G
 from hotcube.operators import surges
 from hotcube.operators.autocorrelation import morans_i
+from hotcube.operators.confidence import rank_confidence
 from hotcube.operators.cube import build_cube
 from hotcube.operators.density import gatherings
 from hotcube.operators.false_discovery import discoveries
@@ -129,6 +130,12 @@ FROM h JOIN p ON abs(p.x - h.x) <= 1 AND abs(p.y - h.y) <= 1 AND abs(p.t - h.t)
 """
 
 
+def hotspot_rank_confidence(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each of the top 50 hot spots of 2015 would stay in the report had chance recorded other trips."""
+    points = trips_to_points(read_table(spark, tables, "trips"), SPEC)
+    return rank_confidence(G.bin_points(points, SPEC))
+
+
 def hotspots_false_discovery(spark: SparkSession, tables: str, rate: float = 0.01) -> DataFrame:
     """Hot cells of 2015 of which at most a share of ``rate`` is expected to be there by chance."""
     points = trips_to_points(read_table(spark, tables, "trips"), SPEC)

@@ -36,11 +36,12 @@ from hotcube.plans.sql_fragments import (
     trip_points_sql,
 )
 from hotcube.plans.storage import read_or_empty, write_once
+from hotcube.plans.trip_jobs import APPLY_TRIP_FIXES_SQL
 from hotcube.session import FileSystemPaths, folder_key, stored, work_path
 from hotcube.sources.events import EVENTS_SPEC, events_to_points
 from hotcube.sources.lines import lines_to_points, scan_lines
 from hotcube.sources.tables import read_table
-from hotcube.sources.trips import trips_to_points
+from hotcube.sources.trips import apply_fixes, trips_to_points
 
 SPEC = G.DEFAULT_SPEC
 
@@ -183,6 +184,44 @@ def write_report(spark: SparkSession, tables: str) -> DataFrame:
 WRITE_REPORT_SQL = top_sql(TRIP_SCORES_SQL, "x, y, t, z_score, p_value")
 
 
+def publish_revision(spark: SparkSession, trips: DataFrame, fixes: DataFrame, path: str, k: int = 50) -> DataFrame:
+    """Publish the top-k report of the corrected trips, and compare it with that of the trips as received.
+
+    Returns ``x, y, t, rank_before, rank_after, z_before, z_after`` of each cell in either report. A rank is NULL
+    outside that report, a z-score where no trip of that side falls into the cell.
+    """
+    sides = {}
+    for side, rows in (("before", trips), ("after", apply_fixes(trips, fixes))):
+        scores = stored(score_points(trips_to_points(rows, SPEC), SPEC))
+        sides[side] = scores, stored(rank_scores(scores, k))
+    publish_text(spark, format_lines(sides["after"][1]), path, overwrite=True)
+    cells = sides["before"][1].select("x", "y", "t").union(sides["after"][1].select("x", "y", "t")).distinct()
+    for side, (scores, ranked) in sides.items():
+        # At most 2k cells are looked up.
+        known = scores.join(F.broadcast(cells), ["x", "y", "t"]).select("x", "y", "t", F.col("z_score").alias(f"z_{side}"))
+        ranks = ranked.select("x", "y", "t", F.col("rank").alias(f"rank_{side}"))
+        cells = cells.join(known, ["x", "y", "t"], "left").join(ranks, ["x", "y", "t"], "left")
+    return cells.select("x", "y", "t", "rank_before", "rank_after", "z_before", "z_after")
+
+
+def hotspot_report_revision(spark: SparkSession, tables: str) -> DataFrame:
+    """Re-issue the drop-off report after trip corrections; returns what entered, left or moved."""
+    target = work_path(spark, "reports", folder_key(tables), "hotspot_report_revised.txt")
+    return publish_revision(spark, read_table(spark, tables, "trips"), read_table(spark, tables, "trip_fixes"), target)
+
+
+_FIXED_SCORES_SQL = scores_sql(cube_sql(trip_points_sql().replace("FROM trips", f"FROM ({APPLY_TRIP_FIXES_SQL})")), N_2015)
+HOTSPOT_REPORT_REVISION_SQL = f"""
+WITH b AS MATERIALIZED (SELECT x, y, t, z_score FROM ({TRIP_SCORES_SQL})),
+a AS MATERIALIZED (SELECT x, y, t, z_score FROM ({_FIXED_SCORES_SQL})),
+rb AS ({top_sql("SELECT * FROM b", "x, y, t")}),
+ra AS ({top_sql("SELECT * FROM a", "x, y, t")})
+SELECT x, y, t, rb.rank AS rank_before, ra.rank AS rank_after, b.z_score AS z_before, a.z_score AS z_after
+FROM (SELECT x, y, t FROM rb UNION SELECT x, y, t FROM ra)
+LEFT JOIN rb USING (x, y, t) LEFT JOIN ra USING (x, y, t) LEFT JOIN b USING (x, y, t) LEFT JOIN a USING (x, y, t)
+"""
+
+
 # --- reports from raw lines -------------------------------------------------
 
 LINE_SCORES_SQL = scores_sql(cube_sql(line_points_sql()), N_2015)

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from frames import difference, duckdb_over
+from hotcube.operators.confidence import rank_confidence
 from hotcube.operators.density import gatherings
 from hotcube.operators.false_discovery import discoveries
 from hotcube.operators.grid import DEFAULT_SPEC
@@ -131,3 +132,22 @@ def test_gatherings_are_those_of_all_pairs(spark):
     found = {r.gathering_id: tuple(r)[1:] for r in gatherings(frame).collect()}
     assert found == want and 3 < len(want) < len(core)
     assert gatherings(frame.limit(0)).count() == 0
+
+
+def test_confidence_is_that_of_drawing_every_point_anew(spark):
+    rng = np.random.default_rng(3)
+    # Made-up cells along a line, far enough apart to have boxes of their own, some of them busy.
+    sizes = np.r_[rng.integers(20, 60, 40), rng.integers(1, 4, 100)]
+    cell = np.repeat(np.arange(len(sizes)), sizes)
+    weight = rng.integers(1, 4, len(cell))
+    frame = spark.createDataFrame([(int(3 * c), 0, 0, int(w)) for c, w in zip(cell, weight)], "x long, y long, t long, weight long")
+    found = {r.x // 3: r for r in rank_confidence(frame, k=10).collect()}
+    stays = np.zeros(len(sizes))
+    for _ in range(2000):
+        drawn = rng.integers(0, len(cell), len(cell))
+        sums = np.bincount(cell[drawn], weight[drawn], len(sizes))
+        stays[np.lexsort((np.arange(len(sizes)), -sums))[:10]] += 1 / 2000
+    real = np.lexsort((np.arange(len(sizes)), -np.bincount(cell, weight)))[:10]
+    assert [c for c, r in sorted(found.items(), key=lambda f: f[1]["rank"])] == real.tolist()
+    assert all(abs(found[c].stay - stays[c]) < 0.1 for c in found) and min(stays[real]) < 0.8
+    assert rank_confidence(frame.limit(0)).count() == 0
