@@ -1,9 +1,10 @@
 """Scoring texts with a maximum-entropy language model over word classes.
 
-A word's probability has two factors, both given the words before it: that of its class,
-and that of the word within its class. The classes come from clustering frequent
+A word's probability has factors given the words before it: that of its class, and that
+of the word's place in its class. The classes come from clustering frequent
 words by what follows them; a hash deals rarer words over classes of their own, and the
-end of a text has one. Each factor is a softmax over hashed features: the previous
+end of a text has one. Classes and places are found in two steps of 12 choices each, so a word
+is compared with 48 others and not with its whole class. Each step is a softmax over hashed features: the previous
 word, the one before it (a skip), and both together. A class of rarer words has places
 that several share; their counts tell them apart. Tasks update the weights by
 gradient steps over their own documents, and after each round the cluster averages them.
@@ -20,6 +21,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +40,9 @@ RARE_CLASSES = 16
 KNOWN = 1 << 17
 #: Cells of the hashed previous word, skipped word, and pair of words.
 CELLS = (4096, 4096, 16384)
-#: Rows of weights that pairs of a feature cell and a class are hashed to.
+#: Choices of each step towards a word, and the steps.
+CHOICES, STEPS = 12, 4
+#: Rows of weights that pairs of a feature cell and the steps so far are hashed to; 16 bits sort fastest.
 PAIRS = 1 << 16
 #: Rounds of training; each covers its share of the documents.
 ROUNDS = 2
@@ -117,7 +121,7 @@ class Softmax:
         slope /= slope.sum(1, keepdims=True)
         slope[np.arange(len(wanted)), wanted] -= 1
         for row in cells:
-            order = np.argsort(row, kind="stable")
+            order = np.argsort(row.astype(np.uint16), kind="stable")
             cell = row[order]
             start = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]])
             total = np.add.reduceat(slope[order], start, axis=0)
@@ -126,9 +130,13 @@ class Softmax:
             self.weights[cell] -= rate * total / np.sqrt(seen[cell] + 1)[:, None]
 
 
-def _pairs(cells: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Rows of weights for each feature cell together with the word's class."""
-    return (mix((cells * (_END + 1) + classes).astype(np.uint64)) % np.uint64(PAIRS)).astype(np.int64)
+def _steps(cells: np.ndarray, classes: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(rows of weights, choice, group of choices) of each step towards the words."""
+    so_far = np.zeros(len(classes), np.int64)
+    for step, digit in enumerate((classes // CHOICES, classes % CHOICES, places // CHOICES, places % CHOICES)):
+        rows = cells if not step else (mix((cells * CHOICES**3 + so_far).astype(np.uint64)) % np.uint64(PAIRS)).astype(np.int64)
+        yield rows, digit, so_far
+        so_far = so_far * CHOICES + digit
 
 
 @dataclass
@@ -146,9 +154,8 @@ class LanguageModel:
     #: Tokens and distinct words at each place of the rare classes.
     rare_tokens: np.ndarray = field(default_factory=lambda: np.zeros(RARE_CLASSES * PLACES, np.int64))
     rare_words: np.ndarray = field(default_factory=lambda: np.zeros(RARE_CLASSES * PLACES, np.int64))
-    #: Predict the class, and the place within a class.
-    outer: Softmax | None = None
-    inner: Softmax | None = None
+    #: One for each step towards a word.
+    steps: list[Softmax] = field(default_factory=list)
 
     def place(self, hashes: np.ndarray) -> np.ndarray:
         """Position among the known words, -1 for others."""
@@ -266,23 +273,26 @@ def _word_classes(docs: DataFrame, model: LanguageModel) -> tuple[np.ndarray, np
     return classes, places
 
 
-def _biases(model: LanguageModel, ends: int) -> tuple[np.ndarray, np.ndarray]:
-    """Logarithms of the shares of classes, and of places within them; what no word has is never predicted."""
-    n = np.zeros((_END + 1, PLACES))
+def _biases(model: LanguageModel, ends: int) -> list[np.ndarray]:
+    """Logarithms of the tokens behind each choice, by step and group; what no word has is never predicted."""
+    n = np.zeros((CHOICES**2, CHOICES**2))
     frequent = model.classes < _RARE
     n[model.classes[frequent], model.places[frequent]] = model.counts[frequent]
-    n[_RARE:_END] = (model.rare_tokens + model.rare_words + 1).reshape(RARE_CLASSES, PLACES)
+    n[_RARE:_END, :PLACES] = (model.rare_tokens + model.rare_words + 1).reshape(RARE_CLASSES, PLACES)
     n[_END, 0] = ends + 1
-    log = lambda x: np.where(x > 0, np.log(np.maximum(x, 1)), _NEVER).astype(np.float32)
-    return log(n.sum(1))[None], log(n)
+    tokens = [n.reshape(CHOICES**k, CHOICES, -1).sum(2) for k in range(STEPS)]
+    return [np.where(x > 0, np.log(np.maximum(x, 1)), _NEVER).astype(np.float32) for x in tokens]
 
 
-def fit_language_model(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
-    """A model of ``docs(doc_id, text)``, and its full table of word counts ``(word, n)``."""
+def fit_language_model(docs: DataFrame, known: int = KNOWN) -> tuple[LanguageModel, DataFrame]:
+    """A model of ``docs(doc_id, text)``, and its full table of word counts ``(word, n)``.
+
+    The counts of the ``known`` most frequent words travel with the model.
+    """
     vocabulary = stored(_count_words(docs))
     total = vocabulary.agg(F.sum("n"), F.count("*")).first()
     end = np.uint64(_END_HASH).astype(np.int64)
-    top = vocabulary.where(F.col("word") != int(end)).orderBy(F.desc("n"), "word").limit(KNOWN).toPandas()
+    top = vocabulary.where(F.col("word") != int(end)).orderBy(F.desc("n"), "word").limit(known).toPandas()
     known = top.word.to_numpy(np.int64).view(np.uint64)
     order = np.argsort(known)
     none = np.zeros(len(top), np.int64)
@@ -297,40 +307,38 @@ def fit_language_model(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
     np.subtract.at(model.rare_tokens, _dealt(model.known[frequent]), model.counts[frequent])
     np.subtract.at(model.rare_words, _dealt(model.known[frequent]), 1)
     # The biases start at the shares, so the features only learn what differs from them.
-    outer, inner = _biases(model, ends.n if ends else 0)
-    model.outer = Softmax(np.zeros((sum(CELLS), _END + 1), np.float32), outer)
-    model.inner = Softmax(np.zeros((PAIRS, PLACES), np.float32), inner)
+    model.steps = [Softmax(np.zeros((PAIRS, CHOICES), np.float32), bias) for bias in _biases(model, ends.n if ends else 0)]
 
     for turn in range(ROUNDS):
         shared = docs.sparkSession.sparkContext.broadcast(model)
 
         def train(batches):
             model = shared.value
-            both = [Softmax(x.weights.copy(), x.bias) for x in (model.outer, model.inner)]
-            seen, n = [np.zeros(len(x.weights), np.float32) for x in both], 0
+            mine = [Softmax(x.weights.copy(), x.bias) for x in model.steps]
+            seen, n = [np.zeros(PAIRS, np.float32) for _ in mine], 0
             for _, data, offsets in text_slices(batches):
                 _, hashes, opens = _tokens(data, offsets)
                 cells, (classes, places) = _context(hashes, opens), model.class_of(hashes, model.place(hashes))
                 for i in range(0, len(hashes), 1 << 14):
                     part = slice(i, i + (1 << 14))
-                    both[0].learn(cells[:, part], classes[part], seen[0])
-                    both[1].learn(_pairs(cells[:, part], classes[part]), places[part], seen[1], classes[part])
+                    for k, (rows, wanted, group) in enumerate(_steps(cells[:, part], classes[part], places[part])):
+                        mine[k].learn(rows, wanted, seen[k], group)
                 n += len(hashes)
             if n:
                 # A cell counts as much as it learned, so tasks that never met it do not dilute it.
-                for k, (mine, squares) in enumerate(zip(both, seen)):
+                for k, (step, squares) in enumerate(zip(mine, seen)):
                     weight = np.sqrt(squares)
-                    for i, (part, w) in enumerate(zip(np.array_split(mine.weights, 32), np.array_split(weight, 32))):
-                        yield _block(64 * k + i, n, _rounded((part * w[:, None]).ravel()))
-                    yield _block(64 * k + 32, n, weight)
+                    for i, (part, w) in enumerate(zip(np.split(step.weights, 8), np.split(weight, 8))):
+                        yield _block(16 * k + i, n, _rounded((part * w[:, None]).ravel()))
+                    yield _block(16 * k + 8, n, weight)
 
         mine = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == turn)
         found = _summed(mine.select("text").mapInArrow(train, _BLOCKS))
         shared.destroy()
         if found:
-            for k, x in enumerate((model.outer, model.inner)):
-                total = np.concatenate([found[64 * k + i][1] for i in range(32)]).reshape(x.weights.shape)
-                weight = found[64 * k + 32][1][:, None]
+            for k, x in enumerate(model.steps):
+                total = np.concatenate([found[16 * k + i][1] for i in range(8)]).reshape(x.weights.shape)
+                weight = found[16 * k + 8][1][:, None]
                 x.weights = np.where(weight > 0, total / np.maximum(weight, 1e-9), x.weights).astype(np.float32)
     return model, vocabulary
 
@@ -354,15 +362,16 @@ def score_texts(docs: DataFrame, model: LanguageModel, vocabulary: DataFrame) ->
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row of sums per text, and a row per rarer word whose count is still to come."""
         model = shared.value
+        row = TaskContext.get().partitionId() << 40
         for rows, data, offsets in text_slices(batches):
             text, hashes, opens = _tokens(data, offsets)
             place = model.place(hashes)
             classes, places = model.class_of(hashes, place)
-            cells, chosen = _context(hashes, opens), np.empty(len(hashes))
-            for i in range(0, len(hashes), 1 << 12):
-                part = slice(i, i + (1 << 12))
-                chosen[part] = model.outer.log(cells[:, part], classes[part])
-                chosen[part] += model.inner.log(_pairs(cells[:, part], classes[part]), places[part], classes[part])
+            cells, chosen = _context(hashes, opens), np.zeros(len(hashes))
+            for i in range(0, len(hashes), 1 << 14):
+                part = slice(i, i + (1 << 14))
+                for step, choice in zip(model.steps, _steps(cells[:, part], classes[part], places[part])):
+                    chosen[part] += step.log(*choice)
             known = place >= 0
             count = np.where(known, model.counts[place] if len(model.counts) else 0, 0)
             count[classes == _END] = ends
@@ -371,19 +380,20 @@ def score_texts(docs: DataFrame, model: LanguageModel, vocabulary: DataFrame) ->
             # Words that share a place are told apart by their counts.
             log += np.where((classes >= _RARE) & (classes < _END), single - rare_floor[_dealt(hashes)], 0)
             n = len(rows)
-            ids = rows.column("doc_id").to_numpy()
+            ids, numbers = rows.column("doc_id").to_numpy(), np.arange(row, row + n)
+            row += n
             sums = [np.bincount(text, w, minlength=n) for w in (None, count > 0, single, log)]
-            yield _scores(ids, np.zeros(n, np.int64), *sums)
+            yield _scores(numbers, ids, np.zeros(n, np.int64), *sums)
             far = np.flatnonzero(~known & (classes != _END))
             order = far[np.lexsort((hashes[far], text[far]))]
             if len(order):
                 new = np.flatnonzero(np.r_[True, (text[order][1:] != text[order][:-1]) | (hashes[order][1:] != hashes[order][:-1])])
                 times = np.diff(np.r_[new, len(order)])
                 zero = np.zeros(len(new))
-                yield _scores(ids[text[order[new]]], hashes[order[new]].view(np.int64), times, zero, zero, zero)
+                yield _scores(numbers[text[order[new]]], ids[text[order[new]]], hashes[order[new]].view(np.int64), times, zero, zero, zero)
 
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    parts = stored(docs.mapInArrow(score, "doc_id long, word long, n long, known long, single double, log double"))
+    parts = stored(docs.mapInArrow(score, "row long, doc_id long, word long, n long, known long, single double, log double"))
     # 0 marks the sums of a text; no word has that hash.
     whole = parts.where("word = 0").dropDuplicates(["doc_id"])
     # Words that are no longer frequent enough to be among the known ones.
@@ -391,13 +401,13 @@ def score_texts(docs: DataFrame, model: LanguageModel, vocabulary: DataFrame) ->
     tail = vocabulary.where(F.col("n") <= most).select("word", F.col("n").alias("c"))
     far = (
         parts.where("word <> 0")
-        .select("doc_id", "word", "n")
+        .select("row", "word", "n")
         .join(tail, "word")
-        .groupBy("doc_id")
+        .groupBy("row")
         .agg(F.sum("n").alias("more"), F.sum(F.col("n") * F.log10(F.col("c") + 1)).alias("weight"))
     )
     more, weight = F.coalesce("more", F.lit(0)), F.coalesce("weight", F.lit(0.0))
-    return whole.join(far, "doc_id", "left").select(
+    return whole.join(far, "row", "left").select(
         "doc_id",
         F.col("n").alias("n_tokens"),
         (F.col("known") + more).alias("n_known"),
@@ -408,8 +418,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, vocabulary: DataFrame) ->
 
 
 def _scores(*columns: np.ndarray) -> pa.RecordBatch:
-    types = (pa.int64(),) * 4 + (pa.float64(),) * 2
-    names = ["doc_id", "word", "n", "known", "single", "log"]
+    types = (pa.int64(),) * 5 + (pa.float64(),) * 2
+    names = ["row", "doc_id", "word", "n", "known", "single", "log"]
     return pa.RecordBatch.from_arrays([pa.array(c.astype(t.to_pandas_dtype())) for c, t in zip(columns, types)], names=names)
 
 

@@ -118,10 +118,12 @@ def test_languages_are_told_apart_and_noise_is_rejected(spark):
     assert {r.lang_pred for r in identify_languages(docs, empty).collect()} == {"und"}
 
 
-def test_word_probabilities_are_those_of_the_counts(spark, texts):
+@pytest.mark.parametrize("known", [10, 1 << 17])
+def test_word_probabilities_are_those_of_the_counts(spark, texts, known):
     docs = frame(spark, texts)
-    model, vocabulary = fit_language_model(docs.where("doc_id % 5 <> 0"))
-    rows = {r.doc_id: r for r in score_texts(docs, model, vocabulary).collect()}
+    model, vocabulary = fit_language_model(docs.where("doc_id % 5 <> 0"), known)
+    # Half of the rows are sent twice and still count once.
+    rows = {r.doc_id: r for r in score_texts(docs.unionByName(docs.where("doc_id % 2 = 0")), model, vocabulary).collect()}
     split = [[*"".join(c.lower() if c.isascii() else c for c in t or "").encode().split(), 0] for t in texts]
     train = [w for i, s in enumerate(split) if i % 5 for w in s]
     count = {w: train.count(w) for w in set(train)}
