@@ -42,14 +42,17 @@ KNOWN = 1 << 17
 CELLS = (4096, 4096, 16384)
 #: Choices of each step towards a word, and the steps.
 CHOICES, STEPS = 12, 4
-#: Rows of weights that pairs of a feature cell and the steps so far are hashed to; 16 bits sort fastest.
+#: Rows of weights that pairs of a feature cell and the steps so far are hashed to.
 PAIRS = 1 << 16
+#: Tokens of a gradient step.
+BATCH = 1 << 16
 #: Rounds of training; each covers its share of the documents.
 ROUNDS = 2
 _RARE = CLUSTERS + HEAD // PLACES
 _END = _RARE + RARE_CLASSES
 _NEVER = -1e9
 _END_HASH = np.uint64(0x1234567)
+_ONES = np.ones(CHOICES, np.float32)
 
 
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,34 +103,31 @@ class Softmax:
         shape, packed, self.bias = state
         self.weights = np.frombuffer(zlib.decompress(packed), np.float32).reshape(shape)
 
-    def _scores(self, cells: np.ndarray, group: np.ndarray | int) -> np.ndarray:
-        x = self.weights[cells[0]]
-        x += self.weights[cells[1]]
-        x += self.weights[cells[2]]
-        x += self.bias[group]
-        x -= x.max(1, keepdims=True)
-        return x
-
-    def log(self, cells: np.ndarray, wanted: np.ndarray, group: np.ndarray | int = 0) -> np.ndarray:
-        """Natural log-probability of the wanted outcome for each column of feature cells."""
-        x = self._scores(cells, group)
-        chosen = x[np.arange(len(wanted)), wanted]
-        return chosen - np.log(np.exp(x, out=x).sum(1))
-
-    def learn(self, cells: np.ndarray, wanted: np.ndarray, seen: np.ndarray, group: np.ndarray | int = 0, rate: float = 0.3) -> None:
+    def _exponents(self, cells: np.ndarray, group: np.ndarray) -> np.ndarray:
+        """Logarithms of the choices' weights; as biases are logarithms of shares, only wild sums need the limit."""
+        x = np.take(self.bias, group, axis=0)
+        for row in cells:
+            x += np.take(self.weights, row, axis=0)
+        return np.minimum(x, 60, out=x)
+
+    def log(self, cells: np.ndarray, wanted: np.ndarray, group: np.ndarray) -> np.ndarray:
+        """Natural log-probability of the wanted choice for each column of feature cells."""
+        x = self._exponents(cells, group)
+        chosen = x.ravel()[np.arange(len(wanted)) * CHOICES + wanted]
+        return chosen - np.log(np.exp(x, out=x) @ _ONES)
+
+    def learn(self, cells: np.ndarray, wanted: np.ndarray, seen: np.ndarray, group: np.ndarray, rate: float = 0.3) -> None:
         """One gradient step, scaled per cell by the squares of its past gradients (``seen``)."""
-        slope = self._scores(cells, group)
+        slope = self._exponents(cells, group)
         np.exp(slope, out=slope)
-        slope /= slope.sum(1, keepdims=True)
-        slope[np.arange(len(wanted)), wanted] -= 1
-        for row in cells:
-            order = np.argsort(row.astype(np.uint16), kind="stable")
-            cell = row[order]
-            start = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]])
-            total = np.add.reduceat(slope[order], start, axis=0)
-            cell = cell[start]
-            seen[cell] += (total * total).sum(1)
-            self.weights[cell] -= rate * total / np.sqrt(seen[cell] + 1)[:, None]
+        slope *= (1 / (slope @ _ONES))[:, None]
+        slope.ravel()[np.arange(len(wanted)) * CHOICES + wanted] -= 1
+        rows = cells.ravel()
+        total = np.stack([np.bincount(rows, np.tile(column, len(cells)), PAIRS) for column in np.ascontiguousarray(slope.T)])
+        total = total.astype(np.float32)
+        seen += np.einsum("ij,ij->j", total, total)
+        total *= rate / np.sqrt(seen + 1)
+        self.weights -= total.T
 
 
 def _steps(cells: np.ndarray, classes: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -274,14 +274,15 @@ def _word_classes(docs: DataFrame, model: LanguageModel) -> tuple[np.ndarray, np
 
 
 def _biases(model: LanguageModel, ends: int) -> list[np.ndarray]:
-    """Logarithms of the tokens behind each choice, by step and group; what no word has is never predicted."""
+    """Logarithms of the share of tokens behind each choice, by step and group; what no word has is never predicted."""
     n = np.zeros((CHOICES**2, CHOICES**2))
     frequent = model.classes < _RARE
     n[model.classes[frequent], model.places[frequent]] = model.counts[frequent]
     n[_RARE:_END, :PLACES] = (model.rare_tokens + model.rare_words + 1).reshape(RARE_CLASSES, PLACES)
     n[_END, 0] = ends + 1
     tokens = [n.reshape(CHOICES**k, CHOICES, -1).sum(2) for k in range(STEPS)]
-    return [np.where(x > 0, np.log(np.maximum(x, 1)), _NEVER).astype(np.float32) for x in tokens]
+    share = [x / np.maximum(x.sum(1, keepdims=True), 1) for x in tokens]
+    return [np.where(x > 0, np.log(np.maximum(x, 1e-30)), _NEVER).astype(np.float32) for x in share]
 
 
 def fit_language_model(docs: DataFrame, known: int = KNOWN) -> tuple[LanguageModel, DataFrame]:
@@ -319,8 +320,8 @@ def fit_language_model(docs: DataFrame, known: int = KNOWN) -> tuple[LanguageMod
             for _, data, offsets in text_slices(batches):
                 _, hashes, opens = _tokens(data, offsets)
                 cells, (classes, places) = _context(hashes, opens), model.class_of(hashes, model.place(hashes))
-                for i in range(0, len(hashes), 1 << 14):
-                    part = slice(i, i + (1 << 14))
+                for i in range(0, len(hashes), BATCH):
+                    part = slice(i, i + BATCH)
                     for k, (rows, wanted, group) in enumerate(_steps(cells[:, part], classes[part], places[part])):
                         mine[k].learn(rows, wanted, seen[k], group)
                 n += len(hashes)
