@@ -33,15 +33,18 @@ FREQUENT = 1 << 17
 LONGEST = 64
 #: Distinct pre-tokens that a task sums up before it hands them on.
 HELD = 1 << 18
-#: Words whose pre-tokens a worker remembers.
-_REMEMBERED = 1 << 18
-#: Anything but letters, digits and signs up to Latin Extended-B. Within these, lower case and
+#: Anything but common white space and letters, digits and signs up to Latin Extended-B. Within these, lower case and
 #: character classes are the same in every version of Unicode.
-_OTHER = re.compile("[^!-~\xa1-\u024f]")
+_OTHER = re.compile("[^\t\n\r -~\xa1-\u024f]")
 #: Characters that Python takes for white space and the pattern may not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
+def _add(found: Counter, pretokens: list[str], n: int) -> None:
+    for pretoken in pretokens:
+        found[pretoken] += n
+
+
 class PreTokens:
     """The pre-tokens of texts, as the tokenizer in a ``tokenizers`` JSON file splits them."""
 
@@ -56,7 +59,6 @@ class PreTokens:
         splits = [p for p in (parts["pre_tokenizer"] or {}).get("pretokenizers", []) if p["type"] == "Split"]
         if kinds != ["NFC", "Replace", "Lowercase"] or len(splits) != 1 or not splits[0]["invert"]:
             raise ValueError("expected a tokenizer of lower-cased text that is split by one pattern")
-        self._known: dict[str, list[str]] = {}
         self._pattern = regex.compile(splits[0]["pattern"]["Regex"])
         marks = sorted((t["content"] for t in added), key=len, reverse=True)
         self._marks = re.compile("|".join(map(re.escape, marks)) or "(?!)")
@@ -67,29 +69,32 @@ class PreTokens:
     def count(self, text: str) -> tuple[Counter, int]:
         """How often each pre-token occurs, and how many added tokens are written in the text.
 
-        White space always separates pre-tokens, so each distinct word is split once.
+        White space always separates pre-tokens, so each distinct word is split once, and one of
+        letters alone is a pre-token as it stands.
         """
-        parts = self._marks.split(text)
-        words, found = Counter(), Counter()
+        parts, found = self._marks.split(text), Counter()
         for part in parts:
-            words.update([part] if _SEPARATORS.search(part) else part.split())
-        for word, n in words.items():
-            pretokens = self._known.get(word)
-            if pretokens is None:
-                pretokens = self._split(word)
-                if len(word) <= LONGEST:
-                    self._known[word] = pretokens
-            for pretoken in pretokens:
-                found[pretoken] += n
-        if len(self._known) > _REMEMBERED:
-            self._known = {}
+            if not _OTHER.search(part):
+                words = Counter(part.lower().split())
+            else:
+                written, words = Counter([part] if _SEPARATORS.search(part) else part.split()), Counter()
+                for word, n in written.items():
+                    if _OTHER.search(word):
+                        _add(found, self._split(word), n)
+                    else:
+                        words[word.lower()] += n
+            mixed = {w: words[w] for w in words if not w.isalpha()}
+            for word in mixed:
+                del words[word]
+            found.update(words)
+            for word, n in mixed.items():
+                _add(found, self._pattern.findall(word), n)
         return found, len(parts) - 1
 
     def _split(self, text: str) -> list[str]:
-        if _OTHER.search(text):
-            text = self._normalizer.normalize_str(text)
-            return [text[a:b] for _, (a, b) in self._splitter.pre_tokenize_str(text)]
-        return self._pattern.findall(text.lower())
+        """The library's own way, which is exact for every script but slow."""
+        text = self._normalizer.normalize_str(text)
+        return [text[a:b] for _, (a, b) in self._splitter.pre_tokenize_str(text)]
 
     def pieces(self, pretokens: list[str]) -> list[int]:
         return [len(e) for e in self._pieces.encode_batch_fast(pretokens, add_special_tokens=False)]
@@ -111,7 +116,8 @@ def pretoken_pieces(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def rows(found: Counter) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"pretoken": list(found), "n": pa.array(found.values(), pa.int64())})
+        columns = [pa.array(list(found), pa.string()), pa.array(found.values(), pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, names=["pretoken", "n"])
 
     def collect(batches):
         pretokens, found = _pretokens(definition.value), Counter()

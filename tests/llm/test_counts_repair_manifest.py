@@ -47,6 +47,8 @@ def test_token_counts_are_those_of_the_tokenizer(spark, frequent):
     want = [(i, len((t or "").encode()), len(tokenizer.encode(t or "", add_special_tokens=False))) for i, t, _, _ in rows]
     assert found == sorted(want, key=str)
     assert count_tokens(docs.limit(0), file).count() == 0
+    apart = docs.where("doc_id in (0, 5)").repartition(2, "doc_id")
+    assert sorted(r.n_tokens for r in count_tokens(apart, file, frequent).collect()) == sorted(n for i, _, n in want if i in (0, 5))
 
 
 # --- conversations ---------------------------------------------------------------
