@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hotcube.llm.frequent import most_frequent
 from hotcube.llm.language import is_held_out
 from hotcube.llm.textarrays import PrefixHash, ascii_lower, mix, text_slices, words
 from hotcube.session import stored
@@ -293,7 +294,7 @@ def fit_language_model(docs: DataFrame, known: int = KNOWN) -> tuple[LanguageMod
     vocabulary = stored(_count_words(docs))
     total = vocabulary.agg(F.sum("n"), F.count("*")).first()
     end = np.uint64(_END_HASH).astype(np.int64)
-    top = vocabulary.where(F.col("word") != int(end)).orderBy(F.desc("n"), "word").limit(known).toPandas()
+    top = most_frequent(vocabulary.where(F.col("word") != int(end)), "word", known).toPandas()
     known = top.word.to_numpy(np.int64).view(np.uint64)
     order = np.argsort(known)
     none = np.zeros(len(top), np.int64)
@@ -398,7 +399,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, vocabulary: DataFrame) ->
     # 0 marks the sums of a text; no word has that hash.
     whole = parts.where("word = 0").dropDuplicates(["doc_id"])
     # Words that are no longer frequent enough to be among the known ones.
-    most = int(model.counts.min()) if len(model.counts) else 0
+    most = int(model.counts.min()) if len(model.counts) else model.tokens
     tail = vocabulary.where(F.col("n") <= most).select("word", F.col("n").alias("c"))
     far = (
         parts.where("word <> 0")

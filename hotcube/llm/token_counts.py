@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from hotcube.llm.frequent import most_frequent
 from hotcube.llm.textarrays import text_slices
 from hotcube.session import stored
 from hotcube.sources.tables import read_table
@@ -156,7 +157,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, frequent: int = FREQUENT)
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = spark.sparkContext.broadcast(f.read())
     pieces = stored(pretoken_pieces(docs, tokenizer_file))
-    top = pieces.orderBy(F.desc("n"), "key").limit(frequent).select("key", "pieces").toPandas()
+    top = most_frequent(pieces, "key", frequent).select("key", "pieces").toPandas()
     known = spark.sparkContext.broadcast(dict(zip(top["key"].tolist(), top["pieces"].tolist())))
 
     def add_up(batches):
