@@ -49,15 +49,22 @@ def _lower_bounds(roles: list[str], faults: list[str]) -> list[int]:
 
 
 def _first_guess(roles: list[str], faults: list[str]) -> int:
-    """What it costs to delete only what must go and to rerole every turn that does not fit."""
+    """What a fair series of edits costs: each turn that does not fit is mended with a look at the next one."""
     cost, last = 0, ""
-    for role, fault in zip(roles, faults):
-        if fault in ("blank", "duplicate"):
-            cost += DELETE
+    stay = [i for i, fault in enumerate(faults) if fault not in ("blank", "duplicate")]
+    cost += DELETE * (len(roles) - len(stay))
+    for i, after in zip(stay, [*stay[1:], None]):
+        role, added = roles[i], _NEXT[last]
+        if role and role in _FOLLOWS[last]:
+            last = role
+        elif faults[i]:
+            cost += DELETE - TRUNCATED
+        elif role in _NAMES and (after is None or roles[after] != _NEXT[added]):
+            # The missing turn goes in before it.
+            cost, last = cost + INSERT, role
         else:
-            fits = role != "" and role in _FOLLOWS[last]
-            cost += (TRUNCATED if fault else 0) + (0 if fits else REROLE)
-            last = role if fits else _NEXT[last]
+            cost, last = cost + REROLE, added
+        cost += TRUNCATED if faults[i] else 0
     return cost + INSERT * {"": 0, "a": 0, "u": 1, "s": 2}[last]
 
 

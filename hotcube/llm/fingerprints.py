@@ -73,11 +73,17 @@ class Tables:
         return (mix(digest ^ np.uint64(0xA5A5A5A5A5A5A5A5)) >> np.uint64(32)).astype(np.uint32)
 
     def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """(text, digest, sign) of what the tables hold, and which tables were emptied."""
+        """(text, digest, sign) of what the tables hold, and which tables were emptied.
+
+        A cell of several digests may look like one of a single digest. It hardly ever lies where that digest
+        belongs, and as each pass empties a cell at least, the passes are limited to the number of cells.
+        """
         width = 3 * self.cells
         found = []
-        while True:
-            single = np.flatnonzero((np.abs(self.count) == 1) & (self.checks == self._check(self.keys)))
+        part, place = np.divmod(np.arange(len(self.count)) % width, self.cells)
+        for _ in range(width):
+            belongs = mix(self.keys + (part + 1).astype(np.uint64)) % np.uint64(self.cells) == place.astype(np.uint64)
+            single = np.flatnonzero((np.abs(self.count) == 1) & (self.checks == self._check(self.keys)) & belongs)
             if not len(single):
                 break
             text, digest, sign = single // width, self.keys[single], self.count[single]

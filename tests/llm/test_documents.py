@@ -10,12 +10,13 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from hotcube.llm.fingerprints import compare_with_edits, fingerprints
+from hotcube.llm.fingerprints import Tables, compare_with_edits, fingerprints
 from hotcube.llm.language import accepted_documents, fit_languages, identify_languages
 from hotcube.llm.language_model import fit_language_model, score_texts
 from hotcube.llm.near_duplicates import near_duplicates, one_of_each
 from hotcube.llm.packing import pack
 from hotcube.llm.repeated_passages import repeated_passages, without_repeated_passages
+from hotcube.llm.textarrays import mix
 from hotcube.llm.toxicity import fit_toxicity, toxicity
 
 # The second text column and the count clash with names that operators use inside.
@@ -99,6 +100,16 @@ def test_fingerprints_find_the_differing_paragraphs(spark, texts):
     assert compare_with_edits(frame(spark, [])).count() == 0
 
 
+def test_a_cell_that_only_looks_like_a_single_digest_is_left(spark):
+    table = Tables(2, 8)
+    table.add(np.array([0, 1]), np.array([5, 6], np.uint64), 1)
+    # A made-up digest in a cell of the second table where it does not belong.
+    wrong = next(i for i in range(24, 32) if not table.count[i] and mix(np.array([8], np.uint64))[0] % 8 != i - 24)
+    table.count[wrong], table.keys[wrong], table.checks[wrong] = 1, 7, Tables._check(np.array([7], np.uint64))[0]
+    text, digest, _, empty = table.peel()
+    assert (text.tolist(), digest.tolist(), empty.tolist()) == ([0, 1], [5, 6], [True, False])
+
+
 def test_languages_are_told_apart_and_noise_is_rejected(spark):
     rng = random.Random(5)
     words = {"xx": ["kota", "lumi", "saari", "vesi", "talo"], "yy": ["brzeg", "szczyt", "krzew", "drzwi", "gwizd"]}
