@@ -14,6 +14,7 @@ from hotcube.operators.autocorrelation import morans_i
 from hotcube.operators.confidence import rank_confidence
 from hotcube.operators.cube import build_cube
 from hotcube.operators.density import gatherings
+from hotcube.operators.distance_bands import distance_bands
 from hotcube.operators.false_discovery import discoveries
 from hotcube.operators.neighbours import neighbourhood_sum, offsets
 from hotcube.operators.ranking import top_cells
@@ -159,3 +160,24 @@ def adaptive_grid(spark: SparkSession, tables: str) -> DataFrame:
 def dropoff_density_clusters(spark: SparkSession, tables: str) -> DataFrame:
     """Single gatherings of 2015: at least 5 drop-offs within 150 m and an hour of each other, and what they chain to."""
     return gatherings(_counted_trips(spark, tables))
+
+
+def distance_band_clustering(spark: SparkSession, tables: str) -> DataFrame:
+    """At which distances the drop-offs of 2015 keep together (Ripley's K), to choose cell size and neighbourhood width."""
+    return distance_bands(_counted_trips(spark, tables), SPEC)
+
+
+#: All pairs; the job's values may differ from these by 1 %.
+DISTANCE_BAND_CLUSTERING_SQL = f"""
+WITH p AS (
+  SELECT lon * 84300 AS x, lat * 111200 AS y
+  FROM ({trip_points_sql(weight="1").replace("AND passenger_count IS NOT NULL", "")})),
+n AS (SELECT count(*) AS n, 88515.0::DOUBLE AS w, 44480.0::DOUBLE AS h FROM p),
+d AS (
+  SELECT sqrt((a.x - b.x) ** 2 + (a.y - b.y) ** 2) AS d, 1 / ((w - abs(a.x - b.x)) * (h - abs(a.y - b.y))) AS share
+  FROM p a JOIN p b ON abs(a.x - b.x) <= 1600 AND abs(a.y - b.y) <= 1600, n),
+k AS (
+  SELECT r AS radius_m, (w * h) ** 2 * (sum(share) - n / (w * h)) / (n * (n - 1)) AS k
+  FROM d JOIN (SELECT unnest([100, 200, 400, 800, 1600]) AS r) ON d <= r, n GROUP BY r, n, w, h)
+SELECT radius_m, k, k / (pi() * radius_m * radius_m) AS ratio FROM k
+"""

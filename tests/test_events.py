@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from frames import difference, duckdb_over
 from hotcube.operators.confidence import rank_confidence
 from hotcube.operators.density import gatherings
+from hotcube.operators.distance_bands import distance_bands
 from hotcube.operators.false_discovery import discoveries
 from hotcube.operators.grid import DEFAULT_SPEC
 from hotcube.operators.zones import adaptive_zones
@@ -151,3 +152,21 @@ def test_confidence_is_that_of_drawing_every_point_anew(spark):
     assert [c for c, r in sorted(found.items(), key=lambda f: f[1]["rank"])] == real.tolist()
     assert all(abs(found[c].stay - stays[c]) < 0.1 for c in found) and min(stays[real]) < 0.8
     assert rank_confidence(frame.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_distance_bands_are_those_of_all_pairs(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    got = event_jobs.distance_band_clustering(spark, path).toPandas()
+    want = duckdb_over(path).execute(event_jobs.DISTANCE_BAND_CLUSTERING_SQL).fetchdf()
+    assert len(got) == 5 and difference(got, want, rtol=0.01) is None
+
+
+def test_distance_bands_of_few_points(spark):
+    frame = lambda rows: spark.createDataFrame(rows, "lon double, lat double")
+    bands = lambda rows: [(r.k, r.ratio) for r in distance_bands(frame(rows), DEFAULT_SPEC).orderBy("radius_m").collect()]
+    assert bands([]) == bands([(-74.0, 40.7)]) == [(None, None)] * 5
+    # Two points at one position are a pair at every radius, two far apart at none.
+    area = 88515 * 44480
+    assert [k for k, _ in bands([(-74.0, 40.7)] * 2)] == [pytest.approx(area)] * 5
+    assert bands([(-74.0, 40.7), (-73.5, 40.7)]) == [(0, 0)] * 5
