@@ -34,7 +34,8 @@ PIECE = 8
 def paragraph_digests(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(text, digest) of the distinct paragraph pieces; the pieces cover every byte of a text."""
     starts, ends, _ = words(data, offsets)
-    cut = mix(PrefixHash(data).of(starts, ends)) % np.uint64(PIECE) == 0
+    hashes = PrefixHash(data)
+    cut = hashes.digests(starts, ends) % np.uint64(PIECE) == 0
     line = np.cumsum(np.r_[0, data == ord("\n")])
     if len(starts) > 1:
         cut[:-1] |= line[starts[1:]] > line[ends[:-1]]
@@ -43,7 +44,7 @@ def paragraph_digests(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray
     if len(bounds) < 2:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     text = np.searchsorted(offsets, bounds[:-1], "right") - 1
-    digest = mix(PrefixHash(data).of(bounds[:-1], bounds[1:]))
+    digest = hashes.digests(bounds[:-1], bounds[1:])
     order = np.lexsort((digest, text))
     text, digest = text[order], digest[order]
     once = np.r_[True, (text[1:] != text[:-1]) | (digest[1:] != digest[:-1])]
@@ -102,6 +103,30 @@ class Tables:
         whole = np.concatenate([x.view(np.uint8).reshape(len(x), -1) for x in rows], axis=1)
         return [base64.b64encode(x.tobytes()).decode() for x in whole]
 
+    @classmethod
+    def unpacked(cls, packed: list[str]) -> Tables:
+        """The tables of ``packed`` fingerprints, which must all have one size."""
+        raw = [base64.b64decode(x) for x in packed]
+        size = len(raw[0]) if raw else 48  # bytes of three cells
+        if any(len(x) != size for x in raw):
+            raise ValueError("fingerprints of different sizes cannot be compared")
+        table = cls(len(raw), size // 48)
+        whole = np.frombuffer(b"".join(raw), np.uint8).reshape(len(raw), size)
+        at = 0
+        for name in ("count", "keys", "checks"):
+            kind = getattr(table, name).dtype
+            end = at + 3 * table.cells * kind.itemsize
+            setattr(table, name, whole[:, at:end].copy().view(kind).ravel())
+            at = end
+        return table
+
+    def subtract(self, other: Tables) -> None:
+        if other.cells != self.cells:
+            raise ValueError("fingerprints of different sizes cannot be compared")
+        self.count -= other.count
+        self.keys ^= other.keys
+        self.checks ^= other.checks
+
 
 def likeness(n: int, a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """Shared share of the distinct paragraphs of ``n`` pairs of texts, from peeled differences."""
@@ -132,14 +157,54 @@ def _digests(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
 
 
-def fingerprints(texts: list[str], digests: tuple[np.ndarray, np.ndarray] | None = None) -> list[str]:
+def fingerprints(texts: list[str], digests: tuple[np.ndarray, np.ndarray] | None = None, cells: int = CELLS) -> list[str]:
     """Fingerprint of each text; equal texts have equal ones."""
     text, digest = digests or _digests(texts)
-    table = Tables(len(texts), CELLS)
+    table = Tables(len(texts), cells)
     table.add(text, digest, 1)
     return table.packed()
 
 
+def with_fingerprint(docs: DataFrame, cells: int = CELLS) -> DataFrame:
+    """``(doc_id, fingerprint)`` of ``docs(doc_id, text)``, with ``cells`` cells in each part; a NULL text is empty."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in text_slices(batches):
+            table = Tables(len(rows), cells)
+            table.add(*paragraph_digests(data, offsets), 1)
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id").cast(pa.int64()), pa.array(table.packed())], names=["doc_id", "fingerprint"])
+
+    return docs.select("doc_id", "text").mapInArrow(add, "doc_id long, fingerprint string")
+
+
+def differing_paragraphs(pairs: DataFrame) -> DataFrame:
+    """Which paragraphs differ between two versions, from their stored fingerprints alone.
+
+    ``pairs(id, old, new)`` holds fingerprints of one size. Returns ``id, removed, added, complete``: the
+    digests of the paragraphs that only the old and only the new version has, ascending. Where more differ
+    than the fingerprints can tell, ``complete`` is false and both lists are NULL: compare
+    fingerprints with more cells. A missing fingerprint gives NULLs as well.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            old, new = (batch.column(c).to_pylist() for c in ("old", "new"))
+            known = [i for i, both in enumerate(zip(old, new)) if None not in both]
+            table = Tables.unpacked([old[i] for i in known])
+            table.subtract(Tables.unpacked([new[i] for i in known]))
+            text, digest, sign, empty = table.peel()
+            removed, added, complete = ([None] * len(old) for _ in range(3))
+            for row, i in enumerate(known):
+                complete[i] = bool(empty[row])
+                if complete[i]:
+                    removed[i], added[i] = (np.sort(digest[(text == row) & (sign == s)].view(np.int64)).tolist() for s in (1, -1))
+            lists = pa.list_(pa.int64())
+            columns = [batch.column("id").cast(pa.int64()), pa.array(removed, lists), pa.array(added, lists), pa.array(complete, pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "removed", "added", "complete"])
+
+    return pairs.select("id", "old", "new").mapInArrow(compare, "id long, removed array<long>, added array<long>, complete boolean")
+
+
 def with_next(docs: DataFrame) -> DataFrame:
     """``docs(doc_id, text)`` in ranges of ``doc_id``, each followed by the first row after it.
 

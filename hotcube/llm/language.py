@@ -30,8 +30,9 @@ SAMPLE = 400
 #: What a text with no letter, or without any learned language, is called.
 UNKNOWN = "und"
 
-#: Bytes of text whose vectors are held at once: short texts take many times their size.
+#: Bytes and number of texts whose vectors are held at once: a vector takes up to 64 KB, however short its text.
 _SLICE_BYTES = 1 << 18
+_SLICE_ROWS = 512
 _LETTERS = np.full(256, ord(" "), np.uint32)
 _LETTERS[ord("a") : ord("z") + 1] = np.arange(ord("a"), ord("z") + 1)
 _LETTERS[128:] = np.arange(128, 256)
@@ -51,7 +52,7 @@ class LanguageModel:
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """(rows, their n-gram counts, their byte lengths)."""
-    for whole, _, _ in text_slices(batches, size=_SLICE_BYTES):
+    for whole, _, _ in text_slices(batches, size=_SLICE_BYTES, rows=_SLICE_ROWS):
         lower = pa.RecordBatch.from_arrays([pc.utf8_lower(whole.column("text"))], names=["text"])
         at = 0
         for part, data, offsets in text_slices(iter([lower]), size=_SLICE_BYTES):

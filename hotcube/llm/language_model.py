@@ -65,7 +65,7 @@ def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     hashes = np.full(at[-1], _END_HASH)
     is_word = np.ones(at[-1], bool)
     is_word[at - 1] = False
-    hashes[is_word] = mix(PrefixHash(data).of(starts, ends))
+    hashes[is_word] = PrefixHash(data).digests(starts, ends)
     opens = np.zeros(at[-1], bool)
     opens[at - n] = True
     return np.repeat(np.arange(len(n)), n), hashes, opens

@@ -14,7 +14,9 @@ prefix), so only documents meeting in a prefix shingle are compared:
    all their pairs that can reach the threshold are verified too. Pairs inside
    one component need no test, so no component is ever lost or split.
 
-Verification compares the word sequences themselves, not hashes.
+Verification compares the word sequences themselves, not hashes. Before texts are fetched,
+small bit maps of the sets drop most pairs that merely share a few paragraphs: where they
+differ in many bits, the sets differ in at least as many shingles.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ SHINGLE = 5
 PERCENT = 80
 #: Cells of the hashed shingle counts that order shingles from rare to common.
 COUNT_CELLS = 1 << 22
+#: Bits of the map that tells sets apart; bit ``i`` says whether an odd number of shingles falls on it.
+BITS = 1024
 _BLOCKS = 64
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
@@ -46,7 +50,7 @@ def _shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[np.n
     """Sorted distinct shingle hashes of each text; a shorter text is one shingle."""
     data = ascii_lower(data)
     starts, ends, first = words(data, offsets)
-    hashes = mix(PrefixHash(data).of(starts, ends))
+    hashes = PrefixHash(data).digests(starts, ends)
     weight = [np.uint64(pow(0xD6E8FEB86659FD93, j + 1, 2**64)) for j in range(size)]
     n = max(len(hashes) - size + 1, 0)
     rolled = np.zeros(n, np.uint64)
@@ -101,7 +105,7 @@ def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
         level = levels.value
         salt = np.uint64(0x2545F4914F6CDD1D)
         for rows, data, offsets in text_slices(batches):
-            out = {k: [] for k in ("n_shingles", "d1", "d2", "p", "prefix")}
+            out = {k: [] for k in ("n_shingles", "d1", "d2", "p", "prefix", "bits")}
             for found in _shingles(data, offsets, size):
                 n = len(found)
                 keep = n - (n * percent + 99) // 100 + 1 if n else 0
@@ -112,17 +116,19 @@ def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 out["d2"].append(mix(found ^ salt).sum(dtype=np.uint64).astype(np.int64))
                 out["p"].append(mix(prefix ^ salt).sum(dtype=np.uint64).astype(np.int64))
                 out["prefix"].append(prefix.astype(np.int64))
+                odd = np.bincount((found >> np.uint64(32)).astype(np.int64) % BITS, minlength=BITS) & 1
+                out["bits"].append(np.packbits(odd.astype(np.uint8)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
                     rows.column("doc_id").cast(pa.int64()),
                     pa.array(out["n_shingles"], pa.int64()),
                     *(pa.array(out[k], pa.int64()) for k in ("d1", "d2", "p")),
-                    pa.array(out["prefix"], pa.list_(pa.int64())),
+                    *(pa.array(out[k], pa.list_(pa.int64())) for k in ("prefix", "bits")),
                 ],
                 names=["doc_id", *out],
             )
 
-    schema = "doc_id long, n_shingles long, d1 long, d2 long, p long, prefix array<long>"
+    schema = "doc_id long, n_shingles long, d1 long, d2 long, p long, prefix array<long>, bits array<long>"
     return docs.select("doc_id", "text").mapInArrow(sets, schema)
 
 
@@ -153,8 +159,8 @@ def _with_pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in out], names=names)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose texts reach the similarity."""
+def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` of ``classes`` whose texts reach the similarity."""
 
     def shingles(text: str | None) -> set:
         found = (text or "").encode().translate(_LOWER).split()
@@ -172,6 +178,10 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
                 keep.append(100 * both >= percent * (len(known) + len(other) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    for end in "ba":
+        pairs = pairs.join(classes.select(F.col("doc").alias(end), F.col("n_shingles").alias(f"n_{end}"), F.col("bits").alias(f"bits_{end}")), end)
+    differ = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+    pairs = pairs.where((100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b")
     texts = docs.select("doc_id", "text")
     pairs = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
@@ -196,7 +206,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     """
     sets = stored(_sets(docs, size, percent))
     some = sets.where("n_shingles > 0 and doc_id is not null")
-    classes = stored(some.groupBy("d1", "d2", "n_shingles", "p").agg(F.min("doc_id").alias("doc")))
+    classes = stored(some.groupBy("d1", "d2", "n_shingles", "p").agg(F.min("doc_id").alias("doc"), F.any_value("bits").alias("bits")))
     groups = classes.groupBy("p", "n_shingles").agg(F.min("doc").alias("head"), F.count("*").alias("members"))
     members = classes.join(groups, ["p", "n_shingles"]).select("head", "doc", "members")
     members = stored(members)
@@ -224,7 +234,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
         .where("doc <> pivot")
         .select(F.col("doc").alias("a"), F.col("pivot").alias("b"))
     )
-    links = stored(_verified(to_pivot, docs, size, percent))
+    links = stored(_verified(to_pivot, classes, docs, size, percent))
     found = stored(connected_components(links))
 
     # Documents of different components that meet under a shingle: all pairs still possible.
@@ -245,7 +255,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
         .select(F.col("x_doc").alias("a"), F.col("y_doc").alias("b"))
         .distinct()
     )
-    more = stored(_verified(rest, docs, size, percent))
+    more = stored(_verified(rest, classes, docs, size, percent))
     # The second pass joins whole components, so only their links have to be followed again.
     joined = connected_components(links.unionByName(more)) if not more.isEmpty() else found
 

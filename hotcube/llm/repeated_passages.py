@@ -67,7 +67,7 @@ def _segments(data: np.ndarray, offsets: np.ndarray, length: int):
         first = np.flatnonzero(change[:-1] & inside)
         last = np.flatnonzero(change[1:] & inside)
         parts.append(
-            (anchor[least[first]], mix(hashes.of(first + base, last + base + length)), text[first], first + base, last - first + 1)
+            (anchor[least[first]], hashes.digests(first + base, last + base + length), text[first], first + base, last - first + 1)
         )
     return [np.concatenate(x) for x in zip(*parts)] if parts else [np.zeros(0, np.int64)] * 5
 

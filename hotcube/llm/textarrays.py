@@ -9,6 +9,7 @@ texts are processed at once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ import pyarrow.compute as pc
 #: Bytes of text processed at once; the arrays derived from them take about 60 times as much.
 SLICE_BYTES = 1 << 20
 
+#: Bytes from which substrings get a cryptographic digest.
+_LONG = 512
 _BASE = 0x9E3779B97F4A7C15 | 1
 _SPACES = np.zeros(256, bool)
 _SPACES[[0x20, *range(0x09, 0x0E)]] = True
@@ -26,9 +29,9 @@ _powers: dict[str, np.ndarray] = {}
 
 
 def text_slices(
-    batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+    batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES, rows: int | None = None
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """(rows, bytes, offsets) for runs of rows holding about ``size`` bytes of text.
+    """(rows, bytes, offsets) for runs of at most ``rows`` rows holding about ``size`` bytes of text.
 
     Text ``i`` of a run is ``bytes[offsets[i]:offsets[i + 1]]``; a NULL text is
     empty. A text longer than ``size`` forms a run of its own.
@@ -42,6 +45,7 @@ def text_slices(
         lo = 0
         while lo < len(col):
             hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + size, "right")) - 1)
+            hi = min(hi, lo + rows) if rows else hi
             yield batch.slice(lo, hi - lo), data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo]
             lo = hi
         # An idle worker would otherwise keep the room of the batches it has read.
@@ -95,9 +99,21 @@ class PrefixHash:
 
     def __init__(self, data: np.ndarray, base: int = _BASE):
         n = len(data)
+        self._data = data
         self._inverse = _power(f"i{base}", pow(base, -1, 2**64), n + 1)
         self._sums = np.zeros(n + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power(f"p{base}", base, n), out=self._sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return (self._sums[ends] - self._sums[starts]) * self._inverse[starts]
+
+    def digests(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of substrings, spread over all bits.
+
+        From about a thousand bytes on, texts can be built that have equal polynomial hashes under
+        any odd base, so long substrings are hashed by BLAKE2 instead.
+        """
+        found = mix(self.of(starts, ends))
+        for i in np.flatnonzero(ends - starts >= _LONG):
+            found[i] = int.from_bytes(blake2b(self._data[starts[i] : ends[i]].tobytes(), digest_size=8).digest(), "little")
+        return found

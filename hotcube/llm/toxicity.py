@@ -39,9 +39,9 @@ class Windows:
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
         data = _WORD_BYTES[data]
         starts, ends, first = words(data, offsets)
-        _, once, word = np.unique(mix(PrefixHash(data).of(starts, ends)), return_index=True, return_inverse=True)
+        _, once, word = np.unique(PrefixHash(data).digests(starts, ends), return_index=True, return_inverse=True)
         starts, ends = starts[once], ends[once]
-        hashes = mix(PrefixHash(data).of(starts, ends))
+        hashes = PrefixHash(data).digests(starts, ends)
         self.words = (hashes % np.uint64(WORDS)).astype(np.int64)
         # 3-grams of each distinct word, its ends marked by the separators around it.
         padded = np.r_[np.uint8(0x20), data, np.uint8(0x20)].astype(np.int64)

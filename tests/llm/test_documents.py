@@ -7,16 +7,17 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from hotcube.llm.fingerprints import Tables, compare_with_edits, fingerprints
+from hotcube.llm.fingerprints import Tables, compare_with_edits, differing_paragraphs, fingerprints, paragraph_digests, with_fingerprint
 from hotcube.llm.language import accepted_documents, fit_languages, identify_languages
 from hotcube.llm.language_model import fit_language_model, score_texts
 from hotcube.llm.near_duplicates import near_duplicates, one_of_each
 from hotcube.llm.packing import pack
 from hotcube.llm.repeated_passages import repeated_passages, without_repeated_passages
-from hotcube.llm.textarrays import mix
+from hotcube.llm.textarrays import PrefixHash, mix, text_slices
 from hotcube.llm.toxicity import fit_toxicity, toxicity
 
 # The second text column and the count clash with names that operators use inside.
@@ -39,7 +40,8 @@ def texts():
     return [*base, *near, *joined, *odd]
 
 
-def test_near_duplicates_match_all_pairs(spark, texts):
+def similar(texts):
+    """(shingles, smallest document reachable over links) of each text, from all pairs."""
     sets = []
     for t in texts:
         w = "".join(c.lower() if c.isascii() else c for c in t or "").encode().split()
@@ -49,13 +51,44 @@ def test_near_duplicates_match_all_pairs(spark, texts):
         if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
             low, high = sorted((group[a], group[b]))
             group = [low if g == high else g for g in group]
-    docs = frame(spark, texts)
+    return {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
+
+
+def test_near_duplicates_match_all_pairs(spark, texts):
+    want, docs = similar(texts), frame(spark, texts)
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs).collect()}
-    assert found == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
-    assert {r.doc_id for r in one_of_each(docs).collect()} == set(group)
+    assert found == want
+    assert {r.doc_id for r in one_of_each(docs).collect()} == {g for _, g in want.values()}
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_documents_of_the_same_paragraphs_are_linked_only_when_similar(spark):
+    rng = random.Random(8)
+    paragraphs = [" ".join(f"w{rng.randrange(500)}" for _ in range(40)) for _ in range(16)]
+    texts = ["\n".join(paragraphs[i] for i in sorted(rng.sample(range(16), 10))) for _ in range(80)]
+    want = similar(texts)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(frame(spark, texts)).collect()}
+    assert found == want and 1 < len({g for _, g in want.values()}) < 80
+
+
+def test_long_words_built_to_collide_get_different_hashes(spark):
+    # The Thue-Morse word and its mirror have equal polynomial hashes modulo a power of two.
+    word = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    mirror = word.translate(str.maketrans("ab", "ba"))
+    data = np.frombuffer((word + mirror + word).encode(), np.uint8)
+    starts = np.array([0, 1024, 2048])
+    assert len(set(PrefixHash(data).of(starts, starts + 1024).tolist())) == 1
+    first, other, again = PrefixHash(data).digests(starts, starts + 1024)
+    assert first == again != other
+    assert [r.component_id for r in near_duplicates(frame(spark, [word, mirror, word])).orderBy("doc_id").collect()] == [0, 1, 0]
+
+
+def test_slices_hold_few_rows_however_short():
+    batch = pa.RecordBatch.from_pydict({"text": ["ab", None, "c"] * 7})
+    slices = [(len(rows), bytes(data)) for rows, data, _ in text_slices(iter([batch]), rows=6)]
+    assert slices == [(6, b"abcabc")] * 3 + [(3, b"abc")]
+
+
 def test_repeated_passages_match_a_scan_of_every_window(spark, texts):
     seen, want = set(), {}
     for i, t in enumerate(texts):
@@ -100,6 +133,25 @@ def test_fingerprints_find_the_differing_paragraphs(spark, texts):
     assert compare_with_edits(frame(spark, [])).count() == 0
 
 
+def test_stored_fingerprints_tell_which_paragraphs_differ(spark, texts):
+    def pieces(text):
+        data = np.frombuffer((text or "").encode(), np.uint8)
+        return set(paragraph_digests(data, np.array([0, len(data)]))[1].view(np.int64).tolist())
+
+    edited = [*texts[1:], texts[0]]
+    for cells in (8, 512):
+        old, new = (with_fingerprint(frame(spark, t), cells).toDF("id", c) for t, c in ((texts, "old"), (edited, "new")))
+        rows = differing_paragraphs(old.join(new, "id")).collect()
+        complete = [r for r in rows if r.complete]
+        for r in complete:
+            a, b = pieces(texts[r.id]), pieces(edited[r.id])
+            assert (r.removed, r.added) == (sorted(a - b), sorted(b - a))
+        assert len(rows) == len(texts) and (len(complete) == len(rows)) == (cells == 512)
+        assert all(r.removed is r.added is None for r in rows if not r.complete)
+    (missing,) = differing_paragraphs(spark.createDataFrame([(1, None, "x")], "id long, old string, new string")).collect()
+    assert missing.complete is None
+
+
 def test_a_cell_that_only_looks_like_a_single_digest_is_left(spark):
     table = Tables(2, 8)
     table.add(np.array([0, 1]), np.array([5, 6], np.uint64), 1)
