@@ -46,7 +46,7 @@ def cluster_cells(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     def grouped(df: DataFrame) -> DataFrame:
         return df.join(groups, by) if by else df.withColumn("_group", F.lit(0).cast("long"))
 
-    pairs = grouped(neighbour_values(cells.withColumn("value", F.lit(0).cast("long")), by))
+    pairs = grouped(neighbour_values(cells.withColumn("value", F.lit(0).cast("long")), by, later=True))
     links = pairs.select(node("x", "y", "t").alias("a"), node("nx", "ny", "nt").alias("b")).where("a < b")
     nodes = grouped(cells).withColumn("id", node("x", "y", "t"))
     labelled = nodes.join(connected_components(links), "id", "left")

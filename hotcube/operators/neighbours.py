@@ -32,16 +32,19 @@ from hotcube.operators.grid import floor_div
 _TILES = ("_tile_x", "_tile_y", "_tile_t")
 
 
-def offsets(radius: int = 1, time_radius: int = 1):
-    """Literal array of (dx, dy, dt) covering the box, the zero offset included."""
-    return F.array(
-        *[
-            F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dt).alias("dt"))
-            for dx in range(-radius, radius + 1)
-            for dy in range(-radius, radius + 1)
-            for dt in range(-time_radius, time_radius + 1)
-        ]
-    )
+def offsets(radius: int = 1, time_radius: int = 1, backward: bool = False):
+    """Literal array of (dx, dy, dt) covering the box, the zero offset included.
+
+    With ``backward``, only those that lead to no later position in order of x, y, t.
+    """
+    box = [
+        (dx, dy, dt)
+        for dx in range(-radius, radius + 1)
+        for dy in range(-radius, radius + 1)
+        for dt in range(-time_radius, time_radius + 1)
+        if not backward or (dx, dy, dt) <= (0, 0, 0)
+    ]
+    return F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dt).alias("dt")) for dx, dy, dt in box])
 
 
 def box_weight(radius: int = 1, time_radius: int = 1) -> int:
@@ -73,6 +76,7 @@ def _expanded(
     method: str,
     tile_size: int,
     carry_source: bool,
+    backward: bool = False,
 ) -> tuple[DataFrame, list[str]]:
     """Rows (target position, source cell value, is_self) for every offset.
 
@@ -85,7 +89,7 @@ def _expanded(
         keys += list(_TILES)
     elif method != "scatter":
         raise ValueError(f"method must be 'tiled' or 'scatter', not {method!r}")
-    exploded = src.select(*keys, "x", "y", "t", "_v", F.inline(offsets(radius, time_radius)))
+    exploded = src.select(*keys, "x", "y", "t", "_v", F.inline(offsets(radius, time_radius, backward)))
     cols = [
         *keys,
         (F.col("x") + F.col("dx")).alias("tx"),
@@ -161,14 +165,18 @@ def neighbour_values(
     time_radius: int = 1,
     method: str = "tiled",
     tile_size: int = 25,
+    later: bool = False,
 ) -> DataFrame:
     """Every ordered pair (cell, occupied neighbour within the box), itself included.
 
+    With ``later``, only neighbours that do not come before the cell in order of x, y, t,
+    so that each two neighbours are paired once.
+
     Returns ``by, x, y, t, nx, ny, nt, n_value``. Each target position gathers
     at most one entry per offset (27 by default) before the occupancy test,
     so the list per group is bounded by the box size, never by the data.
     """
-    targets, keys = _expanded(cube, by, radius, time_radius, method, tile_size, carry_source=True)
+    targets, keys = _expanded(cube, by, radius, time_radius, method, tile_size, carry_source=True, backward=later)
     grouped = targets.groupBy(*keys).agg(
         F.collect_list(F.struct("nx", "ny", "nt", F.col("_v").alias("n_value"))).alias("_nbrs"),
         F.max("_self").alias("_occupied"),
@@ -180,3 +188,33 @@ def neighbour_values(
         F.col("tt").alias("t"),
         F.inline("_nbrs"),
     )
+
+
+def changed_sums(old: DataFrame, delta: DataFrame) -> DataFrame:
+    """Cells and box sums (of 27 positions) after their values changed.
+
+    ``old`` holds ``x, y, t, value, local_sum`` and ``delta`` what is added to each changed
+    or new cell, ``x, y, t, dv``, both with unique cells. Only the boxes around those cells are
+    summed, so the work besides reading ``old`` follows the size of the change. Returns the
+    columns of ``old`` and ``old_value`` (0 for a new cell).
+    """
+    cell = ["x", "y", "t"]
+    moved = [(F.col(c) + F.col(f"d{c}")).alias(c) for c in cell]
+    sums = delta.select(*cell, "dv", F.inline(offsets())).select(*moved, "dv").groupBy(*cell).agg(F.sum("dv").alias("dl"))
+    merged = old.select(*cell, "value", "local_sum").join(delta, cell, "full_outer")
+    # A new cell's old box sum: old values of the cells around it.
+    around = (
+        merged.filter(F.col("value").isNull())
+        .select(*cell, F.inline(offsets()))
+        .select(*(F.col(c).alias(f"c{c}") for c in cell), *moved)
+        .join(old.select(*cell, F.col("value").alias("ov")), cell)
+        .groupBy(*(F.col(f"c{c}").alias(c) for c in cell))
+        .agg(F.sum("ov").alias("old_box"))
+    )
+    zero = F.lit(0)
+    return merged.join(sums, cell, "left").join(around, cell, "left").select(
+        *cell,
+        (F.coalesce("value", zero) + F.coalesce("dv", zero)).cast("long").alias("value"),
+        (F.coalesce("local_sum", "old_box", zero) + F.coalesce("dl", zero)).cast("long").alias("local_sum"),
+        F.coalesce("value", zero).cast("long").alias("old_value"),
+    )

@@ -78,11 +78,9 @@ def rank_all(
     score: str = "z_score",
     descending: bool = True,
     ties: Sequence[str] = ("x", "y", "t"),
-    offset: int = 0,
-    limit: int | None = None,
     rank: str = "rank",
 ) -> DataFrame:
-    """Gap-free rank of every row (``bigint``, from 1), optionally one page of it.
+    """Gap-free rank of every row (``bigint``, from 1).
 
     The sort is range-partitioned and checkpointed, so partition order and
     row order are fixed; each partition's first rank is the number of rows
@@ -104,9 +102,14 @@ def rank_all(
     numbered = tagged.join(F.broadcast(before.select("_part", "_first", "_before")), "_part").withColumn(
         rank, (F.col("_before") + F.col("_id") - F.col("_first") + F.lit(1)).cast("long")
     )
-    out = numbered.drop("_part", "_id", "_first", "_before")
+    return numbered.drop("_part", "_id", "_first", "_before")
+
+
+def page(ranked: DataFrame, offset: int = 0, limit: int | None = None, rank: str = "rank") -> DataFrame:
+    """Ranks ``offset + 1`` to ``offset + limit`` of a ranking.
+
+    On one stored by ``rank_all`` the filter skips the files and row groups of other pages.
+    """
     if offset:
-        out = out.filter(F.col(rank) > offset)
-    if limit is not None:
-        out = out.filter(F.col(rank) <= offset + limit)
-    return out
+        ranked = ranked.filter(F.col(rank) > offset)
+    return ranked if limit is None else ranked.filter(F.col(rank) <= offset + limit)

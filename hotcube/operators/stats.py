@@ -77,8 +77,17 @@ def gi_star(
     Cubes whose ``n`` does not exceed the box size give no rows.
     Returns ``by, x, y, t, value, local_sum, neighbours, z_score``.
     """
-    weight = box_weight(radius, time_radius)
     sums = neighbourhood_sum(cube, by, radius, time_radius, method, tile_size)
+    return score_sums(sums, cube, n, by, legacy, box_weight(radius, time_radius))
+
+
+def score_sums(
+    sums: DataFrame, cube: DataFrame, n: int | DataFrame, by: Sequence[str] = (), legacy: bool | str = False, weight: int = 27
+) -> DataFrame:
+    """``sums`` (cells of ``cube`` with the ``local_sum`` of their ``weight`` positions) with their ``z_score``.
+
+    The other parameters are those of ``gi_star``.
+    """
     moments = global_moments(cube, n, by).filter(F.col("n_cells") > weight)
     legacy_col = isinstance(legacy, str)
     if legacy_col:
@@ -87,7 +96,7 @@ def gi_star(
     scored = attach_moments(sums, moments.select(*kept), by)
     flag = F.col("_legacy") if legacy_col else legacy
     z = z_expression(F.col("local_sum"), F.col("n_cells"), F.col("mean"), F.col("sd"), weight, flag)
-    return scored.select(*by, "x", "y", "t", "value", "local_sum", "neighbours", z.alias("z_score"))
+    return scored.select(*sums.columns, z.alias("z_score"))
 
 
 def add_p_values(scores: DataFrame, z: str = "z_score", name: str = "p_value") -> DataFrame:

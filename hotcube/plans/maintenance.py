@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from hotcube.operators import grid as G
 from hotcube.operators.cube import build_cube, with_mean_sd
-from hotcube.operators.neighbours import neighbourhood_sum, offsets
+from hotcube.operators.neighbours import changed_sums
 from hotcube.operators.stats import gi_star, z_expression
 from hotcube.plans.storage import read_or_empty
 from hotcube.plans.sql_fragments import cube_sql, scores_sql, trip_points_sql
@@ -168,52 +168,10 @@ def upsert_scored_cube(
         cells = scored
     else:
         old, meta = current
-        old = old.select(*CELL, "value", "local_sum")
-        # box-sum change at every position within one step of a changed cell
-        dl = (
-            delta.select(*CELL, "dv", F.inline(offsets()))
-            .select(
-                (F.col("x") + F.col("dx")).alias("x"),
-                (F.col("y") + F.col("dy")).alias("y"),
-                (F.col("t") + F.col("dt")).alias("t"),
-                "dv",
-            )
-            .groupBy(*CELL)
-            .agg(F.sum("dv").alias("dl"))
-        )
-        merged = old.join(delta, CELL, "full_outer")
-        is_new = F.col("value").isNull()
-        new_cells = merged.filter(is_new).select(*CELL)
-        # a new cell's old box sum: old values of the cells around it
-        around_new = (
-            new_cells.select(*CELL, F.inline(offsets()))
-            .select(
-                F.col("x").alias("cx"), F.col("y").alias("cy"), F.col("t").alias("ct"),
-                (F.col("x") + F.col("dx")).alias("x"),
-                (F.col("y") + F.col("dy")).alias("y"),
-                (F.col("t") + F.col("dt")).alias("t"),
-            )
-            .join(old.select(*CELL, F.col("value").alias("ov")), CELL)
-            .groupBy(F.col("cx").alias("x"), F.col("cy").alias("y"), F.col("ct").alias("t"))
-            .agg(F.sum("ov").alias("old_box"))
-        )
-        updated = (
-            merged.join(dl, CELL, "left")
-            .join(around_new, CELL, "left")
-            .select(
-                *CELL,
-                (F.coalesce("value", F.lit(0)) + F.coalesce("dv", F.lit(0))).cast("long").alias("value"),
-                (
-                    F.coalesce("local_sum", F.coalesce("old_box", F.lit(0)))
-                    + F.coalesce("dl", F.lit(0))
-                ).cast("long").alias("local_sum"),
-                F.coalesce("value", F.lit(0)).alias("_old_value"),
-            )
-        )
-        updated = checkpoint(updated)
+        updated = checkpoint(changed_sums(old, delta))
         change = updated.agg(
-            F.sum(F.col("value") - F.col("_old_value")).alias("dsum"),
-            F.sum(F.col("value").cast("double") ** 2 - F.col("_old_value").cast("double") ** 2).alias("dsq"),
+            F.sum(F.col("value") - F.col("old_value")).alias("dsum"),
+            F.sum(F.col("value").cast("double") ** 2 - F.col("old_value").cast("double") ** 2).alias("dsq"),
         ).first()
         meta = {
             "batches": meta["batches"] + [batch_id],
@@ -222,7 +180,7 @@ def upsert_scored_cube(
             "sum_v2": meta["sum_v2"] + float(change.dsq or 0.0),
         }
         version = _versions(spark, root)[-1] + 1
-        cells = updated.drop("_old_value")
+        cells = updated.drop("old_value")
     moments = with_mean_sd(
         spark.createDataFrame([(meta["n"], meta["sum_v"], meta["sum_v2"])], "n_cells bigint, sum_v bigint, sum_v2 double")
     ).first()

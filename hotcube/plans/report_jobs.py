@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hotcube.functions.fields import DROPOFF, PICKUP, LineLayout
 from hotcube.operators import grid as G
 from hotcube.operators.cube import build_cube as sum_cells
-from hotcube.operators.ranking import rank_all, top_cells
+from hotcube.operators.ranking import page, rank_all, top_cells
 from hotcube.operators.stats import add_p_values, gi_star, significant
 from hotcube.plans.hotspots import (
     cube_of_points,
@@ -35,12 +35,12 @@ from hotcube.plans.sql_fragments import (
     top_sql,
     trip_points_sql,
 )
-from hotcube.plans.storage import read_or_empty, write_once
+from hotcube.plans.storage import is_complete, read_or_empty, write_once
 from hotcube.plans.trip_jobs import APPLY_TRIP_FIXES_SQL
 from hotcube.session import FileSystemPaths, folder_key, stored, work_path
 from hotcube.sources.events import EVENTS_SPEC, events_to_points
 from hotcube.sources.lines import lines_to_points, scan_lines
-from hotcube.sources.tables import read_table
+from hotcube.sources.tables import read_table, table_path
 from hotcube.sources.trips import apply_fixes, trips_to_points
 
 SPEC = G.DEFAULT_SPEC
@@ -67,9 +67,16 @@ GI_STAR_TRIPS_SQL = f"SELECT x, y, t, value, local_sum, z_score, p_value FROM ({
 
 
 def rank_all_cells(spark: SparkSession, tables: str, offset: int = 0, limit: int | None = None) -> DataFrame:
-    """Every occupied cell ranked by z (gap-free), optionally one page."""
-    ranked = rank_all(score_points(_trip_points(spark, tables), SPEC), offset=offset, limit=limit)
-    return ranked.select("rank", "x", "y", "t", "local_sum", "z_score")
+    """Every occupied cell ranked by z (gap-free), optionally one page.
+
+    The ranking is stored for the trips as they are now, so further pages only read the ranks they hold.
+    """
+    trips = FileSystemPaths(spark).signature(table_path(tables, "trips"))
+    path = work_path(spark, "rankings", folder_key(tables), trips)
+    if not is_complete(spark, path):
+        ranked = rank_all(score_points(_trip_points(spark, tables), SPEC))
+        write_once(spark, ranked.select("rank", "x", "y", "t", "local_sum", "z_score"), path)
+    return page(spark.read.parquet(path), offset, limit)
 
 
 RANK_ALL_CELLS_SQL = f"""

@@ -162,3 +162,12 @@ def test_the_daily_report_resumes_and_sees_new_files_at_any_depth(spark, monkeyp
     write("b/deeper", range(3))
     second = run("stopped")
     assert second == run("fresh") != first
+
+
+def test_pages_come_from_one_stored_ranking(spark, tables, monkeypatch):
+    whole = report_jobs.rank_all_cells(spark, tables).toPandas().sort_values("rank")
+    # Scoring again would fail now.
+    monkeypatch.setattr(report_jobs, "score_points", None)
+    page = report_jobs.rank_all_cells(spark, tables, offset=10, limit=5).toPandas().sort_values("rank")
+    assert list(page["rank"]) == [11, 12, 13, 14, 15]
+    assert page.reset_index(drop=True).equals(whole[10:15].reset_index(drop=True))

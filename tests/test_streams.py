@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from frames import difference, duckdb_over
 from hotcube.plans import cube_jobs, line_jobs, trip_jobs
+from hotcube.plans.hotspots import rank_scores, score_points
 from hotcube.session import fresh_path
+from hotcube.sources.lines import lines_to_points
 from hotcube.sources.tables import read_table
 from hotcube.streaming import streams
 from hotcube.streaming.alerts import SURGE_ALERTS_SQL, read_alerts, surge_alert_stream
@@ -61,6 +63,21 @@ def test_a_stopped_cube_stream_counts_each_trip_once(spark, tables, monkeypatch)
     assert difference(streams.read_cube(spark, f"{base}/cube").toPandas()[list(want.columns)], want) is None
 
 
+@pytest.mark.parametrize("name", ["upsert_sums", "rank_scores"])
+def test_a_stopped_ranking_ends_like_the_batch_report(spark, tables, monkeypatch, name):
+    base, lines = fresh_path(spark, "ranking"), read_table(spark, tables, "trip_lines").select("value")
+    lines.filter(~F.col("value").rlike("[\\r\ufeff]")).repartition(4, "value").write.text(f"{base}/in")
+    paths = [f"{base}/{name}" for name in ("in", "cube", "ranking", "report.txt", "checkpoint")]
+    # The stream stops before a batch is merged into the cube, or between that and the ranking.
+    stop_once(monkeypatch, name, after=2)
+    with pytest.raises(Exception, match="stopped"):
+        streams.hotspot_stream(spark, *paths, files_per_batch=1)
+    streams.hotspot_stream(spark, *paths, files_per_batch=1)
+    want = rank_scores(score_points(lines_to_points(spark.read.text(f"{base}/in")))).toPandas()
+    found = streams.read_ranking(spark, f"{base}/ranking").toPandas()
+    assert len(want) == 50 and difference(found, want[list(found.columns)]) is None
+
+
 def test_a_stopped_line_stream_loses_and_repeats_no_line(spark, tables, monkeypatch):
     base, lines = fresh_path(spark, "lines"), read_table(spark, tables, "trip_lines").select("value")
     # The text format ends a line at a carriage return and drops a byte-order mark that opens a file.
