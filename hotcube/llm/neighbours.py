@@ -2,8 +2,8 @@
 
 The neighbour graph of a bounded sample is cut into balanced parts, and a small
 classifier learns to tell a vector's part from the vector. Every vector is stored
-under its most probable part; a query is sent to its several most probable parts
-and compared there with every vector, exactly.
+under its most probable part; a query is sent to as many of its most probable parts
+as its neighbours are likely to be in, and compared there with every vector, exactly.
 """
 
 from __future__ import annotations
@@ -20,11 +20,13 @@ from pyspark.sql.window import Window
 from hotcube.session import stored
 from hotcube.sources.tables import read_table
 
-#: Vectors, on average, that the partitions are learned from.
-SAMPLE = 5000
-#: Partitions, and how many of them a query is sent to.
-PARTS, PROBES = 16, 13
-#: Vectors compared in one task.
+#: Vectors in a partition, as long as that makes no more partitions than can be learned at once.
+PART_ROWS, MOST_PARTS = 1000, 256
+#: Vectors of each partition, on average, that the partitions are learned from.
+SAMPLE = 300
+#: How sure the classifier must be that a neighbour is in the partitions a query is sent to.
+SURE = 0.95
+#: Vectors, and queries, compared in one task.
 BLOCK = 20_000
 
 
@@ -40,7 +42,7 @@ def _graph(x: np.ndarray, k: int = 10) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _balanced_parts(x: np.ndarray, parts: int, rng: np.random.Generator) -> np.ndarray:
+def _balanced_parts(x: np.ndarray, graph: np.ndarray, parts: int, rng: np.random.Generator) -> np.ndarray:
     """Parts of about equal size that cut few edges of the neighbour graph.
 
     Starts from halves along the widest direction, then moves vectors to the part
@@ -56,7 +58,7 @@ def _balanced_parts(x: np.ndarray, parts: int, rng: np.random.Generator) -> np.n
             order = mine[np.argsort(centred @ axis, kind="stable")]
             part[order[len(order) // 2 :]] = p + count
         count *= 2
-    graph, room = _graph(x), math.ceil(1.1 * len(x) / count)
+    room = math.ceil(1.1 * len(x) / count)
     size = np.bincount(part, minlength=count)
     for _ in range(8):
         for i in rng.permutation(len(x)):
@@ -73,12 +75,12 @@ def _balanced_parts(x: np.ndarray, parts: int, rng: np.random.Generator) -> np.n
 class Router:
     """Softmax network with one hidden layer: where a vector and its neighbours are likely to be."""
 
-    def __init__(self, x: np.ndarray, part: np.ndarray, rng: np.random.Generator, hidden: int = 64, passes: int = 40):
+    def __init__(self, x: np.ndarray, graph: np.ndarray, part: np.ndarray, rng: np.random.Generator, hidden: int = 64, passes: int = 40):
         self.mean, self.scale = x.mean(0), x.std() + 1e-12
         z, parts = self._scaled(x), part.max() + 1
         w = [rng.normal(0, s, shape) for s, shape in ((z.shape[1] ** -0.5, (z.shape[1], hidden)), (hidden**-0.5, (hidden, parts)))]
         self.w = [w[0], np.zeros(hidden), w[1], np.zeros(parts)]
-        own, graph = np.eye(parts)[part], _graph(x)
+        own = np.eye(parts)[part]
         spread = (own + own[graph].sum(1)) / (1 + graph.shape[1])
         m, v, t = [0.0] * 4, [0.0] * 4, 0
         for _ in range(passes):
@@ -102,10 +104,18 @@ class Router:
         e = np.exp(x - x.max(1, keepdims=True))
         return e / e.sum(1, keepdims=True)
 
-    def parts(self, x: np.ndarray, n: int) -> np.ndarray:
-        """The ``n`` most probable parts of each vector, most probable first."""
+    def parts(self, x: np.ndarray, sure: float) -> tuple[np.ndarray, np.ndarray]:
+        """All parts for each vector, most probable first, and how many of them make up a probability of ``sure``."""
         h = np.maximum(self._scaled(x) @ self.w[0] + self.w[1], 0)
-        return np.argsort(-(h @ self.w[2] + self.w[3]), axis=1, kind="stable")[:, :n]
+        p = self._softmax(h @ self.w[2] + self.w[3])
+        order = np.argsort(-p, axis=1, kind="stable")
+        reached = np.cumsum(np.take_along_axis(p, order, 1), axis=1)
+        return order, np.minimum((reached < sure).sum(1) + 1, p.shape[1])
+
+
+def part_count(rows: int) -> int:
+    """Partitions for a table of so many vectors: a power of two from 16 to ``MOST_PARTS``."""
+    return min(MOST_PARTS, 1 << max(4, math.ceil(math.log2(max(1, rows) / PART_ROWS))))
 
 
 def _matrix(col) -> np.ndarray:
@@ -113,7 +123,7 @@ def _matrix(col) -> np.ndarray:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, is_query, k: int = 10, parts: int = PARTS, probes: int = PROBES, sample: int = SAMPLE
+    vectors: DataFrame, is_query, k: int = 10, parts: int | None = None, sure: float = SURE, block: int = BLOCK
 ) -> DataFrame:
     """The ``k`` nearest found of each query: ``(query_id, rank, vec_id, score)``.
 
@@ -123,6 +133,10 @@ def nearest_neighbours(
     hold a NULL or non-finite value, or differ in length from most, take no part.
     A repeated ``vec_id`` counts once. A query whose parts hold fewer than ``k`` others
     is sent to all parts. Other columns are ignored; no vectors give no rows.
+
+    ``parts`` is the number of partitions, by default as the table's size asks for. A higher
+    ``sure`` finds more of the true neighbours and compares more vectors; 1 compares all.
+    A task compares at most about ``block`` queries with as many vectors.
     """
     x = F.col("embedding").cast("array<double>")
     sound = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists(x, lambda v: v != 0)
@@ -135,7 +149,8 @@ def nearest_neighbours(
     if sizes is None:
         return vectors.sparkSession.createDataFrame([], schema)
     rows = rows.where(F.size("embedding") == sizes.n)
-    share = min(1.0, sample / sizes["count"])
+    parts = parts or part_count(sizes["count"])
+    share = min(1.0, SAMPLE * parts / sizes["count"])
     drawn = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_003)) / 1_000_003 <= share).select("vec_id", "embedding")
     drawn = drawn.toPandas().sort_values("vec_id")
     router = None
@@ -143,7 +158,8 @@ def nearest_neighbours(
         rng = np.random.default_rng(0)
         known = np.unique(_matrix(drawn.embedding), axis=0)
         if len(known) >= 20 * parts:
-            router = Router(known, _balanced_parts(known, parts, rng), rng)
+            graph = _graph(known)
+            router = Router(known, graph, _balanced_parts(known, graph, parts, rng), rng)
 
     def route(batches):
         for batch in batches:
@@ -151,23 +167,28 @@ def nearest_neighbours(
             if not n:
                 continue
             flat = batch.column("embedding").flatten().to_numpy(zero_copy_only=False)
-            found = router.parts(flat.reshape(n, -1), parts) if router else np.zeros((n, 1), int)
+            found, near = router.parts(flat.reshape(n, -1), sure) if router else (np.zeros((n, 1), int), np.ones(n, int))
             order = pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * found.shape[1], pa.array(found.ravel(), pa.int32()))
-            yield batch.append_column("parts", order)
+            yield batch.append_column("parts", order).append_column("near", pa.array(near, pa.int32()))
 
-    routed = rows.mapInArrow(route, "vec_id long, embedding array<double>, query boolean, parts array<int>")
+    routed = rows.mapInArrow(route, "vec_id long, embedding array<double>, query boolean, parts array<int>, near int")
     routed = stored(routed)
     part = F.col("parts")[0]
     held = {r.part: r["count"] for r in routed.groupBy(part.alias("part")).count().collect()}
-    # A crowded part is dealt to as many tasks as it fills.
-    blocks = F.create_map(*(F.lit(v) for p, n in held.items() for v in (p, math.ceil(n / BLOCK))))
-    stock = routed.select(part.alias("part"), F.pmod(F.xxhash64("vec_id"), blocks[part]).alias("block"), "vec_id", "embedding")
+    # A crowded part is dealt to as many tasks as it fills, and so are the queries sent to it.
+    blocks = F.create_map(*(F.lit(v) for p, n in held.items() for v in (p, math.ceil(n / block))))
+    turns = math.ceil(routed.where("query").count() / block)
+    turn = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(turns, 1) - 1).cast("long")))
+    stock = routed.select(part.alias("part"), F.pmod(F.xxhash64("vec_id"), blocks[part]).alias("block"), turn.alias("turn"), "vec_id", "embedding")
 
     counts = F.create_map(*(F.lit(v) for p, n in held.items() for v in (p, n)))
-    near = F.slice("parts", 1, probes)
+    near = F.slice("parts", F.lit(1), F.col("near"))
     reached = F.aggregate(near, F.lit(0).cast("long"), lambda s, p: s + F.coalesce(counts[p], F.lit(0)))
     asked = routed.where("query").select(
-        F.col("vec_id").alias("query_id"), "embedding", F.explode(F.when(reached > k, near).otherwise(F.col("parts"))).alias("part")
+        F.col("vec_id").alias("query_id"),
+        "embedding",
+        F.pmod(F.xxhash64("vec_id"), F.lit(max(turns, 1))).alias("turn"),
+        F.explode(F.when(reached > k, near).otherwise(F.col("parts"))).alias("part"),
     )
     asked = asked.where(blocks[F.col("part")].isNotNull())
     asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks[F.col("part")].cast("long") - 1)))
@@ -185,8 +206,8 @@ def nearest_neighbours(
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"]).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
 
     found = (
-        asked.groupBy("part", "block")
-        .cogroup(stock.groupBy("part", "block"))
+        asked.groupBy("part", "block", "turn")
+        .cogroup(stock.groupBy("part", "block", "turn"))
         .applyInPandas(search, "query_id long, vec_id long, score double")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))

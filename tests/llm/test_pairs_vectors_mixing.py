@@ -30,6 +30,17 @@ def test_the_common_turns_become_the_prompt(spark):
     assert format_preferences(turns.limit(0)).count() == 0
 
 
+def test_searching_all_parts_in_small_blocks_misses_nothing(spark):
+    x = np.random.default_rng(5).normal(size=(900, 8))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(df, F.col("vec_id") % 30 == 0, k=5, sure=1.0, block=11).toPandas().sort_values(["query_id", "rank"])
+    assert len(found) == 30 * 5
+    for i, mine in found.groupby("query_id"):
+        d = np.sqrt(((x - x[i]) ** 2).sum(1))
+        d[i] = np.inf
+        assert list(mine.vec_id) == list(np.argsort(d, kind="stable")[:5])
+
+
 def test_neighbours_against_all_distances(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(1200, 16)) + 3 * rng.normal(size=(12, 16))[rng.integers(0, 12, 1200)]
