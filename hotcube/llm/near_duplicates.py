@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from hotcube.llm.textarrays import PrefixHash, ascii_lower, mix, text_slices, words
 from hotcube.operators.components import connected_components
-from hotcube.session import stored
+from hotcube.session import discard, stored
 from hotcube.sources.tables import read_table
 
 #: Words in a shingle.
@@ -256,8 +256,10 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
         .distinct()
     )
     more = stored(_verified(rest, classes, docs, size, percent))
+    discard(met, members, placed)
     # The second pass joins whole components, so only their links have to be followed again.
     joined = connected_components(links.unionByName(more)) if not more.isEmpty() else found
+    discard(links, more)
 
     key = ["d1", "d2", "n_shingles", "p"]
     named = classes.join(joined.withColumnRenamed("id", "doc"), "doc", "left")
