@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hotcube.session import stored
+from hotcube.session import discard, stored
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -35,6 +35,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         first = stored(first)
         jump = first.select(F.col("a").alias("to"), F.col("to").alias("next"))
         step = stored(first.join(jump, "to").select(F.col("a").alias("label"), F.col("next")))
+        before = labels, links
         labels = stored(
             labels.join(step, "label", "left").select("id", F.coalesce("next", "label").alias("label"))
         )
@@ -45,6 +46,8 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
             .select(F.least("a2", "b2").alias("a"), F.greatest("a2", "b2").alias("b"))
             .distinct()
         )
+        discard(first, step, *before)
         turn += 1
+    discard(links)
     smallest = labels.groupBy("label").agg(F.min("id").alias("component"))
     return labels.join(smallest, "label").select("id", "component")

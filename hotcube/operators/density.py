@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hotcube.operators.components import connected_components
 from hotcube.operators.grid import wall_micros
 from hotcube.operators.neighbours import neighbour_values
-from hotcube.session import stored
+from hotcube.session import discard, stored
 
 #: Metres per degree of longitude and latitude in the default study area.
 SCALE = (84300.0, 111200.0)
@@ -98,6 +98,7 @@ def gatherings(
     doubtful = joined(met.filter(~F.col("sure") & F.col("open")).drop("sure", "open"), core, core)
     links = met.filter("sure").select("a_node", "b_node").unionByName(doubtful.select("a_node", "b_node").distinct())
     component = connected_components(links, "a_node", "b_node").withColumnRenamed("id", "node")
+    discard(spots, cells, pairs, core, met)
     return (
         nodes.join(component, "node", "left")
         .groupBy(F.coalesce("component", "node").alias("gathering_id"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotcube.operators.grid import GridSpec, int_div
-from hotcube.session import stored
+from hotcube.session import discard, stored
 
 #: Levels counted in one pass over the points that are still to be split.
 AT_ONCE = 7
@@ -49,11 +49,14 @@ def adaptive_zones(points: DataFrame, area: GridSpec, most: int = 1000, deepest:
         if full.isEmpty():
             break
         width = F.lit(1 << (deepest - bottom)).cast("long")
+        before = open_cells
         open_cells = stored(
             open_cells.withColumns({"col": int_div(F.col("c"), width), "row": int_div(F.col("r"), width)})
             .join(full.select("col", "row"), ["col", "row"], "left_semi")
             .select("c", "r", "points")
         )
+        discard(before)
+    discard(open_cells)
     zones = reduce(DataFrame.unionByName, counted)
     split = zones.filter((F.col("points") > most) & (F.col("level") < deepest))
     quarters = F.array(*(F.struct((2 * F.col("col") + a).alias("col"), (2 * F.col("row") + b).alias("row")) for a in (0, 1) for b in (0, 1)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hotcube.operators.grid import DEFAULT_SPEC
 from hotcube.plans.sql_fragments import line_reasons_sql
 from hotcube.plans.storage import read_or_empty
-from hotcube.session import folder_key, stored, work_path
+from hotcube.session import discard, folder_key, stored, work_path
 from hotcube.sources import lines as L
 from hotcube.sources.tables import read_table
 
@@ -76,6 +76,7 @@ def land_lines(lines: DataFrame, points_path: str, quarantine_path: str, landing
     )
     rejects = classified.filter(F.col("reason").isNotNull()).select("value", "reason")
     write_quarantine(rejects, f"{quarantine_path}/landing={landing}")
+    discard(classified)
     landed = read_or_empty(lines.sparkSession, points_path, "landing string, day date, lon double, lat double, weight long")
     return landed.select(F.col("day").cast("date").alias("day"), "lon", "lat", F.col("weight").cast("long"))
 

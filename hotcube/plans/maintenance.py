@@ -36,7 +36,7 @@ from hotcube.operators.neighbours import changed_sums
 from hotcube.operators.stats import gi_star, z_expression
 from hotcube.plans.storage import read_or_empty
 from hotcube.plans.sql_fragments import cube_sql, scores_sql, trip_points_sql
-from hotcube.session import FileSystemPaths, checkpoint, stored
+from hotcube.session import FileSystemPaths, checkpoint, discard, stored
 from hotcube.sources.trips import trips_to_points
 
 SPEC = G.DEFAULT_SPEC
@@ -112,6 +112,7 @@ def merge_received_days(
         )
         # 3. only now mark the days done
         spark.createDataFrame(list(days.items()), DONE).write.mode("append").parquet(done_path)
+        discard(cells)
     merged = _read_or_empty(spark, cube_path, "x bigint, y bigint, t bigint, value bigint, last_batch date")
     return merged.select("x", "y", F.col("t").cast("long").alias("t"), "value", "last_batch")
 

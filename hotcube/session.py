@@ -13,9 +13,13 @@ import gc
 import hashlib
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: What ``stored`` wrote in this process and where, until it is discarded.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (set for local sessions when absent)."""
@@ -54,11 +58,24 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` written once to the shared folder as Parquet and read back, which cuts its lineage."""
+    """``df`` written once to the shared folder as Parquet and read back, which cuts its lineage.
+
+    Hand the result to ``discard`` once nothing that is still to be computed reads it.
+    """
     spark = df.sparkSession
     path = fresh_path(spark, "stored")
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    kept = spark.read.schema(df.schema).parquet(path)
+    _folders[kept] = path
+    return kept
+
+
+def discard(*frames: DataFrame) -> None:
+    """Delete the folders that ``stored`` wrote for these DataFrames in this process; others are left alone."""
+    for df in frames:
+        path = _folders.pop(df, None)
+        if path is not None:
+            FileSystemPaths(df.sparkSession).delete(path)
 
 
 def release_shuffles(spark: SparkSession) -> None:

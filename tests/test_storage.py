@@ -14,7 +14,7 @@ from hotcube.plans.line_jobs import land_lines
 from hotcube.plans.maintenance import merge_received_days
 from hotcube.plans.report import publish_text
 from hotcube.plans.report_jobs import spec_cells
-from hotcube.session import FileSystemPaths, fresh_path
+from hotcube.session import FileSystemPaths, fresh_path, work_path
 
 TRIP = "trip_id bigint, received_ts timestamp_ntz, dropoff_ts timestamp_ntz, dropoff_lon double, dropoff_lat double, passenger_count int"
 
@@ -101,6 +101,15 @@ def test_tiles_refuse_negative_indices(spark):
         assign_tiles(cube).collect()
 
 
+def test_components_leave_only_what_their_result_reads(spark):
+    folders = lambda: set(FileSystemPaths(spark).list(work_path(spark, "stored")))
+    before = folders()
+    links = spark.createDataFrame([(i, i + 1) for i in range(40)], "a long, b long")
+    found = connected_components(links)
+    assert len(folders() - before) == 1
+    assert found.where("component = 0").count() == 41
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(1000, i) for i in range(1001, 1050)] + [(7, 7), (None, 3)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
