@@ -21,7 +21,7 @@ from hotcube.session import stored
 from hotcube.sources.tables import read_table
 
 #: Vectors in a partition, as long as that makes no more partitions than can be learned at once.
-PART_ROWS, MOST_PARTS = 1000, 256
+PART_ROWS, MOST_PARTS = 1000, 128
 #: Vectors of each partition, on average, that the partitions are learned from.
 SAMPLE = 300
 #: How sure the classifier must be that a neighbour is in the partitions a query is sent to.
@@ -35,8 +35,10 @@ def _graph(x: np.ndarray, k: int = 10) -> np.ndarray:
     k = min(k, len(x) - 1)
     found = []
     norms = (x * x).sum(1)
-    for i in range(0, len(x), 512):
-        d = norms - 2 * x[i : i + 512] @ x.T
+    # So many distances at a time that they take some 16 MB, however many vectors there are.
+    rows = max(1, (1 << 21) // max(1, len(x)))
+    for i in range(0, len(x), rows):
+        d = norms - 2 * x[i : i + rows] @ x.T
         d[np.arange(len(d)), np.arange(i, i + len(d))] = np.inf
         found.append(np.argpartition(d, k - 1, axis=1)[:, :k] if k else np.zeros((len(d), 0), int))
     return np.concatenate(found)
@@ -80,8 +82,8 @@ class Router:
         z, parts = self._scaled(x), part.max() + 1
         w = [rng.normal(0, s, shape) for s, shape in ((z.shape[1] ** -0.5, (z.shape[1], hidden)), (hidden**-0.5, (hidden, parts)))]
         self.w = [w[0], np.zeros(hidden), w[1], np.zeros(parts)]
-        own = np.eye(parts)[part]
-        spread = (own + own[graph].sum(1)) / (1 + graph.shape[1])
+        # Parts of each vector and its neighbours: the classifier learns how they are spread.
+        around = np.concatenate([part[:, None], part[graph]], axis=1)
         m, v, t = [0.0] * 4, [0.0] * 4, 0
         for _ in range(passes):
             order = rng.permutation(len(z))
@@ -89,7 +91,9 @@ class Router:
                 rows = order[i : i + 256]
                 h = np.maximum(z[rows] @ self.w[0] + self.w[1], 0)
                 p = self._softmax(h @ self.w[2] + self.w[3])
-                p = (p - spread[rows]) / len(rows)
+                cells = around[rows] + parts * np.arange(len(rows))[:, None]
+                spread = np.bincount(cells.ravel(), minlength=p.size).reshape(p.shape) / around.shape[1]
+                p = (p - spread) / len(rows)
                 back = (p @ self.w[2].T) * (h > 0)
                 t += 1
                 for j, g in enumerate((z[rows].T @ back, back.sum(0), h.T @ p, p.sum(0))):
