@@ -33,14 +33,14 @@ BLOCK = 20_000
 def _graph(x: np.ndarray, k: int = 10) -> np.ndarray:
     """Neighbours (rows) of each vector among the others."""
     k = min(k, len(x) - 1)
-    found = []
+    found = []  # of copies: a view would keep a row's order of all vectors
     norms = (x * x).sum(1)
     # So many distances at a time that they take some 16 MB, however many vectors there are.
     rows = max(1, (1 << 21) // max(1, len(x)))
     for i in range(0, len(x), rows):
         d = norms - 2 * x[i : i + rows] @ x.T
         d[np.arange(len(d)), np.arange(i, i + len(d))] = np.inf
-        found.append(np.argpartition(d, k - 1, axis=1)[:, :k] if k else np.zeros((len(d), 0), int))
+        found.append(np.argpartition(d, k - 1, axis=1)[:, :k].copy() if k else np.zeros((len(d), 0), int))
     return np.concatenate(found)
 
 
