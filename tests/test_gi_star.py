@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from hotcube.functions.normal import upper_tail, upper_tail_py
 from hotcube.operators.cube import global_moments
-from hotcube.operators.neighbours import neighbourhood_sum
+from hotcube.operators.neighbours import neighbour_values, neighbourhood_peaks, neighbourhood_sum
 from hotcube.operators.stats import add_p_values, gi_star
+from hotcube.plans import cube_table_jobs
 
 
 def dense_gi_star(cells: dict, shape: tuple, n: int, legacy: bool = False) -> dict:
@@ -180,3 +181,32 @@ def test_no_hot_spot_keeps_every_cell(spark):
     assert (got[(50, 50, 51)]["local_sum"], got[(50, 50, 51)]["z_score"]) == (9, pytest.approx(-1.732073, abs=1e-6))
     assert (got[(0, 0, 0)]["local_sum"], got[(0, 0, 0)]["z_score"]) == (4, pytest.approx(-3.656599, abs=1e-6))
     scores.unpersist()
+
+
+@pytest.mark.parametrize("find", [neighbourhood_sum, neighbour_values, neighbourhood_peaks])
+@pytest.mark.parametrize("radius, time_radius", [(1, 1), (2, 0)])
+def test_tiles_and_scattered_values_agree(spark, find, radius, time_radius):
+    # Made-up cells: one comes twice, some have no value.
+    rows = [(*c, v if v % 7 else None) for c, v in random_cells(5).items()]
+    cells = spark.createDataFrame([*rows, rows[0]], "x bigint, y bigint, t bigint, value bigint")
+    run = lambda **how: sorted(find(cells, radius=radius, time_radius=time_radius, **how).collect(), key=str)
+    assert run(tile_size=4) == run(method="scatter") == run()
+
+
+def test_later_neighbours_pair_each_two_cells_once(spark):
+    cells = cube_frame(spark, random_cells(6))
+    every = {tuple(r) for r in neighbour_values(cells, tile_size=3).collect()}
+    later = [tuple(r) for r in neighbour_values(cells, tile_size=3, later=True).collect()]
+    assert len(later) == len(set(later)) and set(later) == {r for r in every if r[3:6] >= r[:3]}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "add_p_values",
+    ],
+)
+def test_no_row_is_made_per_neighbour(spark, tables, job):
+    """Box sums of a cube keep a task's memory at the size of its cells, not of their neighbourhoods."""
+    plan = getattr(cube_table_jobs, job)(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in plan and "dx#" not in plan
