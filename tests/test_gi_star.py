@@ -204,6 +204,7 @@ def test_later_neighbours_pair_each_two_cells_once(spark):
     "job",
     [
         "add_p_values",
+        "approx_z_quantiles",
     ],
 )
 def test_no_row_is_made_per_neighbour(spark, tables, job):
