@@ -205,6 +205,7 @@ def test_later_neighbours_pair_each_two_cells_once(spark):
     [
         "add_p_values",
         "approx_z_quantiles",
+        "format_report",
     ],
 )
 def test_no_row_is_made_per_neighbour(spark, tables, job):
