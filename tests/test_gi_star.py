@@ -206,6 +206,7 @@ def test_later_neighbours_pair_each_two_cells_once(spark):
         "add_p_values",
         "approx_z_quantiles",
         "format_report",
+        "gi_star_legacy",
     ],
 )
 def test_no_row_is_made_per_neighbour(spark, tables, job):
