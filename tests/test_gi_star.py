@@ -207,6 +207,7 @@ def test_later_neighbours_pair_each_two_cells_once(spark):
         "approx_z_quantiles",
         "format_report",
         "gi_star_legacy",
+        "top_cells",
     ],
 )
 def test_no_row_is_made_per_neighbour(spark, tables, job):
