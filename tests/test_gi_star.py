@@ -208,6 +208,7 @@ def test_later_neighbours_pair_each_two_cells_once(spark):
         "format_report",
         "gi_star_legacy",
         "top_cells",
+        "z_histogram",
     ],
 )
 def test_no_row_is_made_per_neighbour(spark, tables, job):
