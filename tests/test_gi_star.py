@@ -209,6 +209,7 @@ def test_later_neighbours_pair_each_two_cells_once(spark):
         "gi_star_legacy",
         "top_cells",
         "z_histogram",
+        "neighbourhood_sum",
     ],
 )
 def test_no_row_is_made_per_neighbour(spark, tables, job):
