@@ -210,6 +210,7 @@ def test_later_neighbours_pair_each_two_cells_once(spark):
         "top_cells",
         "z_histogram",
         "neighbourhood_sum",
+        "neighbour_values",
     ],
 )
 def test_no_row_is_made_per_neighbour(spark, tables, job):
