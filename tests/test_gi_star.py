@@ -211,6 +211,7 @@ def test_later_neighbours_pair_each_two_cells_once(spark):
         "z_histogram",
         "neighbourhood_sum",
         "neighbour_values",
+        "score_cube",
     ],
 )
 def test_no_row_is_made_per_neighbour(spark, tables, job):
