@@ -212,6 +212,7 @@ def test_later_neighbours_pair_each_two_cells_once(spark):
         "neighbourhood_sum",
         "neighbour_values",
         "score_cube",
+        "gi_star_radius",
     ],
 )
 def test_no_row_is_made_per_neighbour(spark, tables, job):
