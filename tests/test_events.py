@@ -132,6 +132,7 @@ def test_gatherings_are_those_of_all_pairs(spark):
     frame = spark.createDataFrame(points, "trip_id long, lon double, lat double, ts timestamp_ntz")
     found = {r.gathering_id: tuple(r)[1:] for r in gatherings(frame).collect()}
     assert found == want and 3 < len(want) < len(core)
+    assert {r.gathering_id: tuple(r)[1:] for r in gatherings(frame, carried=1).collect()} == want
     assert gatherings(frame.limit(0)).count() == 0
 
 
